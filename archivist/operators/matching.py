@@ -225,7 +225,8 @@ def reconcile(items: DataFrame, manifest: DataFrame, ledger: DataFrame, titles_f
     Status, first that applies: no_id, id, ledger, generic, no_title, then
     the best of exact/prefix, truncated, flexible, else no_match.
     """
-    first = reconcile_by_id_and_ledger(items, manifest, ledger, profile)
+    # The evidence decisions feed three branches; writing them once keeps each branch's plan short.
+    first = reconcile_by_id_and_ledger(items, manifest, ledger, profile).checkpoint(eager=True)
     order = items.select(*ITEM, "first_attempt_id")
     decided = first.where(F.col("status") != "pending").withColumn("title", F.lit(None).cast("string"))
     pending = first.where(F.col("status") == "pending").select(*ITEM, "item_id")

@@ -303,7 +303,10 @@ def reconcile_by_id_and_ledger(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_items(spark: SparkSession, base: str) -> DataFrame:
     """Full decision per handled item: status, whether matched, and the matched file."""
     t = Tables(spark, base)
-    return matching.reconcile(items_of(t), manifest_of(t), ledger_of(t), titles_for(t), P)
+    ensure_checkpoint_dir(spark)
+    # Six rules read the manifest; it is one row per stored file, so it is written once.
+    manifest = manifest_of(t).checkpoint(eager=True)
+    return matching.reconcile(items_of(t), manifest, ledger_of(t), titles_for(t), P)
 
 
 def backup_status_by_account(spark: SparkSession, base: str) -> DataFrame:
