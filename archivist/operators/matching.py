@@ -37,13 +37,19 @@ def _best(df: DataFrame, keys: list[str], *order: str, name: str = "b") -> DataF
 
 
 def video_files(manifest: DataFrame, exts, rank_col: str = "r") -> DataFrame:
-    """Manifest rows that are not dot-files and carry one of `exts`, with the extension's rank."""
-    return (
+    """Manifest rows that are not dot-files and carry one of `exts`, with the extension's rank.
+
+    A manifest with an `order_key` column ranks its files by that key instead
+    (used to prefer the earliest-fetched file when replaying a run).
+    """
+    files = (
         manifest.where(~F.col("hidden"))
         .withColumn(rank_col, ext_rank(F.col("ext"), exts))
         .where(F.col(rank_col).isNotNull())
-        .select("account_id", "file_name", "stem", rank_col)
     )
+    if "order_key" in manifest.columns:
+        files = files.withColumn(rank_col, F.col("order_key"))
+    return files.select("account_id", "file_name", "stem", rank_col)
 
 
 def distinct_items(attempts: DataFrame) -> DataFrame:

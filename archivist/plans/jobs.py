@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from archivist.functions.columns import is_generic_title, item_id
+from archivist.functions.columns import file_ext, file_stem, is_generic_title, item_id
 from archivist.operators import crawl, graph, matching, pages, reports, urls
 from archivist.operators.matching import ITEM
 from archivist.profile import DEFAULT_PROFILE
@@ -339,6 +339,66 @@ def skip_decision_disagreements(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def serial_run_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Replay each run in attempt order, where an attempt also sees files fetched earlier in its run.
+
+    The backup tool checks the folder before each item, so a file fetched for
+    one item can make a later item of the same run look stored (two items
+    with one title, or one item listed twice). Per attempt this gives the
+    decision against the archive, the rule by which a file fetched earlier in
+    the run matches it, and whether the tool would have skipped it, beside
+    the skip flag the run recorded.
+
+    The run's fetched files are matched with the same keyed rules, with
+    run_id as the partition key and each file ranked by the attempt that
+    fetched it: the best match is the earliest-fetched file, and it counts
+    for an attempt only when it was fetched before that attempt.
+    """
+    t = Tables(spark, base)
+    ensure_checkpoint_dir(spark)
+    attempts = reports.unique_attempts(t.fetch_attempts).select("attempt_id", "run_id", "account_id", "url", "already")
+    decided = reconcile_items(spark, base).select(*ITEM, F.col("status").alias("archive_status"), "matched")
+    snaps = t.folder_snapshots.dropDuplicates(["attempt_id", "phase", "file_name"])
+    after = snaps.where(F.col("phase") == "after").select("attempt_id", "file_name")
+    before = snaps.where(F.col("phase") == "before").select("attempt_id", "file_name")
+    fresh = after.join(before, ["attempt_id", "file_name"], "left_anti").where(~F.col("file_name").startswith("."))
+    credit = fresh.groupBy("attempt_id").agg(F.min("file_name").alias("file_name"))
+    fetched = credit.join(attempts, "attempt_id").select(
+        F.col("run_id").alias("account_id"), "file_name", file_stem(F.col("file_name")).alias("stem"),
+        file_ext(F.col("file_name")).alias("ext"), F.lit(False).alias("hidden"),
+        F.col("attempt_id").alias("order_key"), "url",
+    ).checkpoint(eager=True)
+    run_items = attempts.select(F.col("run_id").alias("account_id"), "url").distinct()
+    titles = titles_for(t)(attempts.select(*ITEM)).join(
+        attempts.select("account_id", "url", "run_id"), ITEM).select(
+        F.col("run_id").alias("account_id"), "url", "title").distinct()
+    firsts = [
+        matching.match_by_id(run_items, fetched, P).select(*ITEM, "rank", F.lit(1).alias("tier")),
+        fetched.select(*ITEM, F.col("order_key").alias("rank"), F.lit(2).alias("tier")),
+        matching.match_exact_title(titles, fetched, P).select(*ITEM, "rank", F.lit(3).alias("tier")),
+        matching.match_title_prefix(titles, fetched, P).select(*ITEM, "rank", F.lit(3).alias("tier")),
+        matching.match_truncated_title(titles, fetched, P).select(*ITEM, "rank", F.lit(4).alias("tier")),
+        matching.match_flexible_title(titles, fetched, P).select(*ITEM, "rank", F.lit(5).alias("tier")),
+    ]
+    hits = firsts[0]
+    for h in firsts[1:]:
+        hits = hits.unionByName(h)
+    names = F.create_map(*[x for n, name in ((1, "id"), (2, "ledger"), (3, "title"), (4, "truncated"),
+                                             (5, "flexible")) for x in (F.lit(n), F.lit(name))])
+    a = attempts.alias("a")
+    seen = (a.join(hits.alias("h"), (F.col("a.run_id") == F.col("h.account_id")) & (F.col("a.url") == F.col("h.url"))
+                   & (F.col("h.rank") < F.col("a.attempt_id")))
+            .groupBy("a.attempt_id").agg(F.min("h.tier").alias("tier")))
+    w = Window.partitionBy("run_id").orderBy("attempt_id")
+    out = attempts.join(decided, ITEM, "left").join(seen, "attempt_id", "left")
+    replay_skip = F.coalesce(F.col("matched"), F.lit(False)) | F.col("tier").isNotNull()
+    return out.select(
+        "run_id", "attempt_id", F.row_number().over(w).cast("long").alias("idx"), "account_id", "url",
+        "archive_status", names[F.col("tier")].alias("run_match"), replay_skip.alias("replay_skip"),
+        F.col("already").alias("recorded_skip"), (replay_skip == F.col("already")).alias("agrees"),
+    )
+
+
 def _pairs(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     items = t.fetch_attempts.select(*ITEM).distinct()
