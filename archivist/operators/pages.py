@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,12 @@ from archivist.functions.columns import contains_any, is_valid_title
 from archivist.functions.html_tree import build_tree, collapse, resolve_url
 from archivist.profile import DEFAULT_PROFILE, Profile
 
+import archivist
+
+# The parse runs in Python workers; shipping this package by value means the
+# workers need no copy of it on their path.
+cloudpickle.register_pickle_by_value(archivist)
+
 ANCESTOR_ATTRS = ("class", "id", "data-test", "data-test-id", "data-testid")
 
 _MAP = T.MapType(T.StringType(), T.StringType())

@@ -251,3 +251,24 @@ ACCEPTED_CAPTURES_SQL = """
 SELECT capture_id, crawl_id, visit_seq, account_id, url, captured_at, html FROM captures
 WHERE html IS NOT NULL AND html <> '' AND (starts_with(url, 'http://') OR starts_with(url, 'https://'))
 """
+
+# The stored pages follow one template, so two page jobs can be stated with regular expressions.
+
+PAGE_ERROR_FLAGS_SQL = r"""
+SELECT capture_id,
+  coalesce(contains(lower(regexp_extract(html, '(?s)<title>(.*?)</title>', 1)), 'error'), false)
+  OR contains(lower(html), 'not found') AS is_error
+FROM captures WHERE html IS NOT NULL
+"""
+
+PAGE_LINK_COUNTS_SQL = r"""
+WITH b AS (SELECT capture_id, url, regexp_replace(html, '(?s)<script\b.*?</script>', '', 'g') AS h
+           FROM captures WHERE html IS NOT NULL)
+SELECT capture_id,
+  CAST(len(regexp_extract_all(h, '<a\s[^>]*\bhref=')) AS BIGINT) AS n_links,
+  CAST(len(list_filter(regexp_extract_all(h, '<a\s[^>]*\bhref="([^"]*)"', 1),
+      lambda x: contains(CASE WHEN starts_with(x, '/') THEN regexp_extract(url, '^(https?://[^/]+)', 1) || x
+                              ELSE x END, '/video/'))) AS BIGINT) AS n_item_links,
+  CAST(len(regexp_extract_all(h, '<img\b')) AS BIGINT) AS n_images
+FROM b
+"""

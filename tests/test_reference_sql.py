@@ -40,6 +40,8 @@ CASES = {
     "time_to_backup": (jobs.time_to_backup, sql.CAPTURE_TO_DOWNLOAD_DELAY_SQL),
     "detect_scroll_plateau": (jobs.detect_scroll_plateau, sql.SCROLL_PLATEAU_SQL),
     "classify_listing_urls": (jobs.classify_listing_urls, sql.LISTING_URL_CLASSES_SQL),
+    "flag_error_pages": (jobs.flag_error_pages, sql.PAGE_ERROR_FLAGS_SQL),
+    "page_census": (jobs.page_census, sql.PAGE_LINK_COUNTS_SQL),
     "merge_archive_listings": (stream_jobs.merge_archive_listings, sql.ARCHIVE_MANIFEST_SQL),
     "stream_run_counters": (stream_jobs.stream_run_counters, sql.RUN_OUTCOME_COUNTS_SQL),
     "stream_reconcile_by_id_and_ledger": (stream_jobs.stream_reconcile_by_id_and_ledger,
