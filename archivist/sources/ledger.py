@@ -70,8 +70,13 @@ def read_ledger_text(spark: SparkSession, path: str, account_id: int) -> DataFra
 
 
 def write_ledger_table(entries: DataFrame, path: str) -> None:
-    """Store parsed entries as a Parquet table partitioned by account."""
-    entries.write.mode("overwrite").partitionBy("account_id").parquet(path)
+    """Store parsed entries as a Parquet table.
+
+    The table is not partitioned by account: with millions of accounts that
+    would be millions of folders of tiny files. Readers filter on account_id,
+    which Parquet statistics prune.
+    """
+    entries.write.mode("overwrite").parquet(path)
 
 
 def new_pairs(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -108,5 +113,5 @@ def append_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str,
     )
     rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(LEDGER_SCHEMA).parquet(staging)
-    staged.write.mode("append").partitionBy("account_id").parquet(ledger_path)
+    staged.write.mode("append").parquet(ledger_path)
     return staged
