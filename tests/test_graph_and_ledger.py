@@ -105,3 +105,12 @@ def test_plateau_law(spark):
     df = spark.createDataFrame(rows, "crawl_id long, poll_seq int, height long, polled_at timestamp_ntz")
     got = {r.crawl_id: r.stop_seq for r in crawl.detect_scroll_plateau(df, Profile(patience=2)).collect()}
     assert got == {1: 4, 2: None}
+
+
+def test_text_ledger_keeps_line_order(spark, scratch):
+    # made-up ledger file for the test
+    path = f"{scratch}/ledger.txt"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("https://x.example/video/A|a.mp4\r\n# comment\n\nhttps://x.example/video/A|b|c.mp4\nbare-url\n")
+    got = [(r.seq, r.url, r.file_name) for r in ledger_src.read_ledger_text(spark, path, 9).orderBy("seq").collect()]
+    assert got == [(1, "https://x.example/video/A", "a.mp4"), (4, "https://x.example/video/A", "b|c.mp4")]
