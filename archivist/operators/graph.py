@@ -1,10 +1,10 @@
 """Graph views of the item-file pairs: connected clusters and a one-to-one assignment.
 
 Both are iterative DataFrame jobs. Each round is a few joins and
-aggregations over the pairs; the loop stops when a round changes nothing.
-Lineage is cut with `checkpoint()` every few rounds, written under the
-session's shared checkpoint folder, so a lost executor recomputes at most a
-few rounds and the plan never grows without bound.
+aggregations over the pairs; the loop ends only when the result is complete.
+Lineage is cut with `checkpoint()` in every round, written under the session's
+shared checkpoint folder, so a lost executor recomputes at most one round and
+the plan never grows without bound.
 """
 
 from __future__ import annotations
@@ -14,44 +14,45 @@ from pyspark.sql import functions as F
 
 from archivist.session import ensure_checkpoint_dir
 
-_CUT_EVERY = 3
 
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Each edge once, from the larger node to the smaller; no loops."""
+    return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
-def _cut(df: DataFrame, rnd: int) -> DataFrame:
-    return df.checkpoint(eager=True) if rnd % _CUT_EVERY == 0 else df
 
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """The connected components of an undirected graph: node, component (its smallest node).
 
-def match_clusters(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of the bipartite item-file graph, labelled by their smallest url.
-
-    Min-label propagation: every item starts with its own url as label; each
-    round a file takes the smallest label of its items and an item the
-    smallest label of its files. Labels only decrease, so the loop ends when
-    no label changes, after at most the component diameter in rounds.
+    Nodes without an edge are not listed. Every round first hangs each node's
+    larger neighbours on its smallest one, then each node and its smaller
+    neighbours on their smallest. That halves long chains, so the number of
+    rounds grows with the logarithm of the longest one, and the loop ends when
+    all components are stars. Every round is checkpointed.
     """
-    spark = pairs.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = pairs.select("account_id", "url", "file_name").distinct().checkpoint(eager=True)
-    item_lab = edges.select("account_id", "url", F.col("url").alias("label")).distinct()
-    rnd = 0
+    ensure_checkpoint_dir(edges.sparkSession)
+    star = _oriented(edges.select(F.col(a).alias("a"), F.col(b).alias("b"))).checkpoint()
+    before = None
     while True:
-        rnd += 1
-        file_lab = (edges.join(item_lab, ["account_id", "url"])
-                    .groupBy("account_id", "file_name").agg(F.min("label").alias("label")))
-        new_item = (edges.join(file_lab, ["account_id", "file_name"])
-                    .groupBy("account_id", "url").agg(F.min("label").alias("label")))
-        new_item = _cut(new_item, rnd) if rnd % _CUT_EVERY else new_item.checkpoint(eager=True)
-        changed = (new_item.alias("n").join(item_lab.alias("o"), ["account_id", "url"])
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        item_lab = new_item
-        if changed == 0 or rnd >= max_rounds:
-            break
-    file_lab = (edges.join(item_lab, ["account_id", "url"])
-                .groupBy("account_id", "file_name").agg(F.min("label").alias("label")))
-    nodes = (
-        item_lab.select("account_id", F.lit("item").alias("kind"), F.col("url").alias("name"), "label")
-        .unionByName(file_lab.select("account_id", F.lit("file").alias("kind"), F.col("file_name").alias("name"), "label"))
-    )
+        state = star.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return star.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before = state
+        both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = _oriented(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(smallest, "a").select("b", "m")
+        star = _oriented(small.toDF("a", "b").unionByName(smallest.toDF("a", "b"))).checkpoint()
+
+
+def match_clusters(pairs: DataFrame) -> DataFrame:
+    """Connected components of the bipartite item-file graph, labelled by their smallest url."""
+    # items sort before files, so a component's smallest node is its smallest url
+    node = lambda kind, name: F.struct("account_id", F.lit(kind).alias("kind"), F.col(name).alias("name"))
+    found = connected_components(pairs.select(node(0, "url").alias("item"), node(1, "file_name").alias("file")), "item", "file")
+    nodes = found.select("node.account_id", F.when(F.col("node.kind") == 0, "item").otherwise("file").alias("kind"),
+                         "node.name", F.col("component.name").alias("label"))
     sizes = nodes.groupBy("account_id", "label").agg(
         F.count_if(F.col("kind") == "item").alias("n_items"),
         F.count_if(F.col("kind") == "file").alias("n_files"),
@@ -64,7 +65,7 @@ def match_clusters(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
 TIER_ORDER = {"id": 1, "ledger": 2, "exact": 3, "prefix": 4, "truncated": 5, "flexible": 6}
 
 
-def one_to_one_assignment(pairs: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def one_to_one_assignment(pairs: DataFrame) -> DataFrame:
     """Greedy one-to-one matching in (tier, account_id, url, file_name) order, computed in parallel.
 
     A candidate that is the smallest remaining one at both its item and its
@@ -83,22 +84,20 @@ def one_to_one_assignment(pairs: DataFrame, max_rounds: int = 100000) -> DataFra
         .groupBy("account_id", "url", "file_name").agg(F.min("k").alias("k"))
         .checkpoint(eager=True)
     )
-    accepted = None
-    rnd = 0
-    while True:
-        rnd += 1
+    accepted = cand.limit(0)
+    rounds = 0
+    while not cand.isEmpty():
+        rounds += 1
         by_item = cand.groupBy("account_id", "url").agg(F.min("k").alias("ik"))
         by_file = cand.groupBy("account_id", "file_name").agg(F.min("k").alias("fk"))
         won = (cand.join(by_item, ["account_id", "url"]).join(by_file, ["account_id", "file_name"])
                .where((F.col("k") == F.col("ik")) & (F.col("k") == F.col("fk")))
                .select("account_id", "url", "file_name", "k").checkpoint(eager=True))
-        accepted = won if accepted is None else accepted.unionByName(won)
+        accepted = accepted.unionByName(won)
         cand = (cand.join(won.select("account_id", "url"), ["account_id", "url"], "left_anti")
                 .join(won.select("account_id", "file_name"), ["account_id", "file_name"], "left_anti"))
         cand = cand.checkpoint(eager=True)
-        if rnd % _CUT_EVERY == 0:
+        if rounds % 8 == 0:
             accepted = accepted.checkpoint(eager=True)
-        if cand.limit(1).count() == 0 or rnd >= max_rounds:
-            break
     names = F.create_map(*[x for t, n in TIER_ORDER.items() for x in (F.lit(n), F.lit(t))])
     return accepted.select("account_id", "url", "file_name", names[F.col("k.t")].alias("tier"))
