@@ -1,0 +1,36 @@
+"""Byte streams for tasks that read or write formats Spark has no data source for.
+
+Paths are URIs of any store that pyarrow supports (local or shared folders,
+HDFS, object stores); Spark lists the files and deals them to the tasks.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyarrow import fs
+
+
+def store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of `uri` and the path in it."""
+    uri = re.sub(r"^file:/+", "file:///", uri)
+    return fs.FileSystem.from_uri(uri)
+
+
+@contextmanager
+def new_file(folder: str, name: str) -> Iterator[fs.NativeFile]:
+    """A stream whose file appears under its name only once it is complete.
+
+    Until then the name starts with an underscore, which Spark's readers skip,
+    so what a lost task leaves behind is never read. A repeated task replaces
+    the file with the same content.
+    """
+    files, path = store(folder)
+    files.create_dir(path, recursive=True)
+    draft = f"{path}/_{name}-{uuid.uuid4().hex}"
+    with files.open_output_stream(draft) as out:
+        yield out
+    files.move(draft, f"{path}/{name}")
