@@ -41,7 +41,7 @@ class Buckets:
 
     def of(self, text: str | None) -> np.ndarray:
         found = re.findall(r"\w+|[^\w\s]+", text or "")
-        new = set(found) - self.seen.keys()
+        new = {w for w in set(found) if w not in self.seen}
         if len(self.seen) + len(new) > 1_000_000:
             self.seen, new = {}, set(found)
         for word in new:

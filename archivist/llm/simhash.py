@@ -88,14 +88,14 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
         pairs = pairs[np.bitwise_count(fp[pairs] ^ fp[pairs + 1]) <= max_bits] if len(pairs) else pairs
         links = [np.stack([fp[pairs], fp[pairs + 1]], axis=1)]
         for s, n in zip(starts[sizes > 2], sizes[sizes > 2]):
-            links.append(np.array(_spanning(fp[s:s + n], max_bits), np.int64).reshape(-1, 2))
-        a, b = np.concatenate(links).T
+            links.append(np.array(_spanning(fp[s:s + n], max_bits), np.uint64).reshape(-1, 2))
+        a, b = np.concatenate(links).view(np.int64).T
         return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
-    key, fp = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
+    key, fp = np.zeros((0, 4), np.int64), np.zeros(0, np.uint64)
     for batch in batches:
         more = np.stack([batch.column(k).to_numpy() for k in ("choice", "bits", "i", "j")], axis=1)
-        key, fp = np.concatenate([key, more]), np.concatenate([fp, batch.column("fp").to_numpy()])
+        key, fp = np.concatenate([key, more]), np.concatenate([fp, batch.column("fp").to_numpy().view(np.uint64)])  # bitwise_count drops the sign
         changed = np.flatnonzero((key[1:] != key[:-1]).any(axis=1))
         if len(changed):
             cut = changed[-1] + 1
