@@ -47,9 +47,9 @@ def equal_text_groups(rows: DataFrame, text: Column) -> DataFrame:
     shared = heads.join(_split(heads, ["_size", "_digit"]), ["_size", "_digit"])
     shared = stored(shared.select(ROW, "_size", F.col("_next").alias("_group")), "radix")
     done = shared.where(F.col("_size") <= FIRST_DIGIT).select(ROW, "_group")
-    longer = shared.where(F.col("_size") > FIRST_DIGIT)
-    texts = marked(rows, marks(longer)).select(ROW, F.substring(body, FIRST_DIGIT + 1, 2**31 - 1).alias("_rest"))
-    still_open = stored(longer.select(ROW, "_group").join(texts, ROW), "radix")
+    longer = marked(rows, marks(shared.where(F.col("_size") > FIRST_DIGIT)))
+    # the next digit takes in the first one, so the length alone names these groups
+    still_open = stored(longer.select(ROW, F.octet_length(text).cast("long").alias("_group"), body.alias("_rest")), "radix")
     width = FIRST_DIGIT
     while not still_open.isEmpty():
         width *= GROWTH

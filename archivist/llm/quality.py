@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], names=["label", "x"])
 
     found = sample.mapInArrow(features, "label int, x binary").toPandas()
-    x = np.frombuffer(b"".join(found["x"]), np.float32).reshape(len(found), -1)
+    x = np.frombuffer(b"".join(found["x"]), np.float32).reshape(len(found), 2 * SIZE + 1)
     if not len(x):
         width = 2 * SIZE + 1
         return Model(vectors, np.zeros(width), np.ones(width), (np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(1)))
