@@ -1,9 +1,10 @@
 """Benchmark decontamination: find test items in training text, also edited or paraphrased ones.
 
 Two passes over the text, neither of which shuffles it. The first counts in
-how many documents each three-word run of the items occurs. Of every four
-neighbouring runs of an item the rarest becomes a seed, so seeds cover the
-whole item but common phrases start few comparisons. The second pass looks up
+how many documents each three-word run of the items occurs. An item's rare
+runs become its seeds: those not much more frequent than its rarest quarter.
+So common phrases start no comparison, yet an item that was copied thousands
+of times keeps all its own runs, and edits spare some. The second pass looks up
 the seeds in each document and scores item against passage by Smith-Waterman
 alignment over words, many pairs at a time.
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 3
-SPREAD = 4
+COMMON = 10
 BLOCK_ITEMS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAKS = "array<struct<item_id: long, similarity: double, first_word: int, last_word: int>>"
@@ -54,12 +55,13 @@ class Items:
         return np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.int32, len(found))
 
     def seed(self, documents: np.ndarray) -> None:
-        """Choose the seeds, given for each key the number of documents that hold it."""
+        """Choose the seeds, given for each key the number of documents that hold it; runs in no document are left out."""
         key, item, offset = [], [], []
         for i, runs in enumerate(self.runs):
             often = documents[np.searchsorted(self.keys, runs)]
-            chosen = {k + int(np.argmin(often[k:k + SPREAD])) for k in range(max(1, len(runs) - SPREAD + 1))}
-            for k in sorted(chosen):
+            present = often > 0
+            limit = COMMON * (1 + np.quantile(often[present], 0.25)) if present.any() else 0
+            for k in np.flatnonzero(present & (often <= limit)):
                 key.append(runs[k]), item.append(i), offset.append(k)
         order = np.argsort(np.array(key, np.uint64), kind="stable")
         self.seed_key = np.array(key, np.uint64)[order]
