@@ -473,4 +473,10 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
     path = quote(parts.path, safe="/:@!$&'()*+,;=%~-._[]|^")
     query = quote(parts.query, safe="/:@!$&'()*+,;=%~-._?[]|^`{}")
     frag = quote(parts.fragment, safe="/:@!$&'()*+,;=%~-._?#[]|^{}")
-    return urlunsplit((parts.scheme, parts.netloc.lower(), path, query, frag))
+    # browsers keep an empty query or fragment, which urlunsplit drops
+    before, mark, _ = ref.partition("#")
+    if before.endswith("?") and before.count("?") == 1:
+        page = urlunsplit((parts.scheme, parts.netloc.lower(), path, "", "")) + "?"
+    else:
+        page = urlunsplit((parts.scheme, parts.netloc.lower(), path, query, ""))
+    return page + mark + (frag if mark else "")

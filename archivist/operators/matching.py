@@ -63,6 +63,17 @@ def _substrings(stem: Column, n: Column) -> Column:
     return F.transform(starts, lambda i: F.substring(stem, i, n))
 
 
+def spread_files(files: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Each file with the key lengths `n` of its account, dealt out by file.
+
+    Files are cut into keys right after this, so a large account's keys are
+    made and reduced in many tasks.
+    """
+    per_account = lengths.groupBy("account_id").agg(F.collect_set("n").alias("ns"))
+    dealt = files.join(per_account, "account_id").repartition("account_id", "file_name")
+    return dealt.select("*", F.explode("ns").alias("n")).drop("ns")
+
+
 # J1 -------------------------------------------------------------------------
 
 def match_by_id(items: DataFrame, manifest: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -76,7 +87,7 @@ def match_by_id(items: DataFrame, manifest: DataFrame, profile: Profile = DEFAUL
     lens = ids.select("account_id", F.length("item_id").alias("n")).distinct()
     files = video_files(manifest, profile.id_exts)
     cut = (
-        files.join(lens, "account_id")
+        spread_files(files, lens)
         .where(F.length("stem") >= F.col("n"))
         .select("account_id", "file_name", "r", F.explode(_substrings(F.col("stem"), F.col("n"))).alias("key"))
     )
@@ -125,7 +136,7 @@ def match_title_prefix(titled: DataFrame, manifest: DataFrame, profile: Profile
     lens = items.select("account_id", F.length("title").alias("n")).distinct()
     files = video_files(manifest, profile.title_exts)
     cut = (
-        files.join(lens, "account_id")
+        spread_files(files, lens)
         .where(F.length("stem") >= F.col("n"))
         .select("account_id", "file_name", "r", F.expr("substring(stem, 1, n)").alias("key"))
     )

@@ -123,20 +123,7 @@ def page_elements(pages: DataFrame, text_tags: Sequence[str] | None = None,
     keep = None if ancestor_attrs is None else frozenset(ancestor_attrs)
     tags = None if text_tags is None else frozenset(text_tags)
     src = pages.select("capture_id", "url", "html").where(F.col("html").isNotNull())
-    return spread(src).mapInArrow(lambda it: _element_batches(it, tags, keep), ELEMENT_SCHEMA)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give the Python parse at least one task per core.
-
-    Large inputs already arrive in many file splits and are left alone; a
-    small input in few splits (one Parquet row group is one split) is spread
-    round-robin so every core parses pages.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return src.mapInArrow(lambda it: _element_batches(it, tags, keep), ELEMENT_SCHEMA)
 
 
 # Predicates -------------------------------------------------------------------
@@ -412,7 +399,7 @@ def find_download_controls(elements: DataFrame) -> DataFrame:
     )
 
 
-def page_census(elements: DataFrame, pages: DataFrame) -> DataFrame:
+def page_census(elements: DataFrame) -> DataFrame:
     """Per page with html: anchors with an href, those resolving to an item path, and images."""
     is_link = tag_is("a") & has_attr("href")
     counts = elements.groupBy("capture_id").agg(
@@ -420,10 +407,7 @@ def page_census(elements: DataFrame, pages: DataFrame) -> DataFrame:
         F.count_if(is_link & F.coalesce(F.col("href").contains("/video/"), F.lit(False))).alias("n_item_links"),
         F.count_if(tag_is("img")).alias("n_images"),
     )
-    base = pages.where(F.col("html").isNotNull()).select("capture_id")
-    return base.join(counts, "capture_id", "left").select(
-        "capture_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_item_links", "n_images")]
-    )
+    return counts
 
 
 def _direct_title_rules() -> list[Column]:
@@ -434,7 +418,7 @@ def _direct_title_rules() -> list[Column]:
     ]
 
 
-def extract_page_title(elements: DataFrame, pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def extract_page_title(elements: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per page with html, the first text offered by the fourteen title rules that is a valid title.
 
     Rules 1-9 test each element alone. Rules 10-14 look around each span
@@ -481,5 +465,4 @@ def extract_page_title(elements: DataFrame, pages: DataFrame, profile: Profile =
         first_near(after),
     ]
     title = F.get(F.filter(F.array(*offered), lambda t: is_valid_title(t, profile)), 0)
-    page_ids = pages.where(F.col("html").isNotNull()).select("capture_id")
-    return page_ids.join(per_page.select("capture_id", title.alias("title")), "capture_id", "left")
+    return per_page.select("capture_id", title.alias("title"))

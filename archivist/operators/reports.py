@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from archivist.functions.columns import ext_rank, outcome, to_gib
+from archivist.functions.columns import ext_rank, outcome, seconds_between, to_gib
 from archivist.profile import DEFAULT_PROFILE, Profile
 
 
@@ -90,8 +90,7 @@ def run_durations(attempts: DataFrame) -> DataFrame:
         F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at"),
         F.count(F.lit(1)).alias("n_attempts"),
     )
-    micros = F.expr("timestampdiff(MICROSECOND, first_at, last_at)")
-    dur = (micros / F.lit(1_000_000.0)).alias("duration_s")
+    dur = seconds_between(F.col("first_at"), F.col("last_at")).alias("duration_s")
     out = out.select("run_id", "account_id", "first_at", "last_at", dur, "n_attempts")
     return out.withColumn(
         "per_hour", F.when(F.col("duration_s") != 0, F.col("n_attempts") / (F.col("duration_s") / 3600.0))
@@ -115,10 +114,10 @@ def top_failing_accounts(attempts: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "account_id", "n_failed", "n_attempts")
 
 
-def approx_distinct_urls(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per account, a HyperLogLog++ estimate of its distinct item URLs."""
+def approx_distinct_urls(attempts: DataFrame) -> DataFrame:
+    """Per account, an estimate of its distinct item URLs: near exact for thousands, within about 1% beyond."""
     return attempts.groupBy("account_id").agg(
-        F.approx_count_distinct("url", rsd).cast("double").alias("n_urls_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", 16)).cast("double").alias("n_urls_est")
     )
 
 

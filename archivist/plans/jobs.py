@@ -9,10 +9,11 @@ stored table as read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from archivist.functions.columns import file_ext, file_stem, is_generic_title, item_id
+from archivist.functions.columns import file_ext, file_stem, is_generic_title, item_id, seconds_between
 from archivist.operators import crawl, graph, matching, pages, reports, urls
 from archivist.operators.matching import ITEM
 from archivist.profile import DEFAULT_PROFILE
@@ -20,7 +21,7 @@ from archivist.session import ensure_checkpoint_dir, run_dir
 from archivist.sources import captures as cap_src
 from archivist.sources import ledger as ledger_src
 from archivist.sources import manifest as man_src
-from archivist.sources.tables import Tables
+from archivist.sources.tables import SCHEMAS, Tables
 
 P = DEFAULT_PROFILE
 
@@ -32,7 +33,14 @@ def manifest_of(t: Tables) -> DataFrame:
 
 
 def ledger_of(t: Tables) -> DataFrame:
-    return ledger_src.parse_ledger_lines(t.ledger_lines)
+    """The parsed ledger; a missing table is an empty ledger, any other failure is raised."""
+    try:
+        lines = t.ledger_lines
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = t.spark.createDataFrame([], SCHEMAS["ledger_lines"])
+    return ledger_src.parse_ledger_lines(lines)
 
 
 def items_of(t: Tables) -> DataFrame:
@@ -50,7 +58,7 @@ def titles_for(t: Tables):
             .groupBy(*ITEM).agg(F.max("capture_id").alias("capture_id"))
         )
         page_rows = caps.select("capture_id", "url", "html").join(latest.select("capture_id"), "capture_id", "left_semi")
-        titles = pages.extract_page_title(pages.page_elements(page_rows), page_rows)
+        titles = pages.extract_page_title(pages.page_elements(page_rows))
         out = (items.select(*ITEM).distinct().join(latest, ITEM, "left")
                .join(titles, "capture_id", "left").select(*ITEM, "title"))
         # Several rules read the titles; writing them once keeps the pages from being parsed per rule.
@@ -77,7 +85,7 @@ def ingest_captures(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "ingest_captures")
     accepted, rejected = cap_src.split_captures(Tables(spark, base).captures)
     cap_src.write_ingest(accepted, rejected, f"{out}/captures", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/captures").select(*cap_src.CAPTURE_COLUMNS)
+    return spark.read.schema(SCHEMAS["captures"]).parquet(f"{out}/captures").select(*cap_src.CAPTURE_COLUMNS)
 
 
 def load_archive_manifest(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +111,7 @@ def page_elements(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_page_title(spark: SparkSession, base: str) -> DataFrame:
     caps = Tables(spark, base).captures
-    return pages.extract_page_title(pages.page_elements(caps), caps)
+    return pages.extract_page_title(pages.page_elements(caps))
 
 
 def extract_links(spark: SparkSession, base: str) -> DataFrame:
@@ -121,7 +129,7 @@ def rule_hit_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def page_census(spark: SparkSession, base: str) -> DataFrame:
     caps = Tables(spark, base).captures
-    return pages.page_census(pages.page_elements(caps, text_tags=()), caps)
+    return pages.page_census(pages.page_elements(caps, text_tags=()))
 
 
 def flag_error_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -232,7 +240,7 @@ def duplicate_titles_within_account(spark: SparkSession, base: str) -> DataFrame
 
 def title_changes_between_captures(spark: SparkSession, base: str) -> DataFrame:
     caps = Tables(spark, base).captures
-    titles = pages.extract_page_title(pages.page_elements(caps), caps).where(F.col("title").isNotNull())
+    titles = pages.extract_page_title(pages.page_elements(caps)).where(F.col("title").isNotNull())
     x = titles.join(caps.select("capture_id", "account_id", "url"), "capture_id")
     out = x.groupBy(*ITEM).agg(
         F.count_distinct("title").alias("n_titles"),
@@ -255,7 +263,7 @@ def time_to_backup(spark: SparkSession, base: str) -> DataFrame:
         F.min("started_at").alias("first_download_at"))
     seen = t.captures.groupBy(*ITEM).agg(F.min("captured_at").alias("first_seen_at"))
     x = first_dl.join(seen, ITEM, "left")
-    wait = F.expr("timestampdiff(MICROSECOND, first_seen_at, first_download_at)") / F.lit(1_000_000.0)
+    wait = seconds_between(F.col("first_seen_at"), F.col("first_download_at"))
     return x.select(*ITEM, "first_seen_at", "first_download_at", wait.alias("wait_s"))
 
 
@@ -466,8 +474,9 @@ def record_new_downloads(spark: SparkSession, base: str) -> DataFrame:
 
 def write_run_audit(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "run_audit")
-    reports.write_run_audit(reports.run_audit(Tables(spark, base).fetch_attempts), out)
-    return spark.read.parquet(out).select("run_id", "attempt_id", "account_id", "url", "started_at", "outcome")
+    audit = reports.run_audit(Tables(spark, base).fetch_attempts)
+    reports.write_run_audit(audit, out)
+    return spark.read.schema(audit.schema).parquet(out).select("run_id", "attempt_id", "account_id", "url", "started_at", "outcome")
 
 
 def report_runs(spark: SparkSession, base: str) -> DataFrame:

@@ -90,7 +90,8 @@ def append_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str,
 
     The new rows are written to `staging` before the append, so the job never
     reads the table it is writing. Each account's new rows get sequence
-    numbers after its last entry, in (url, file_name) order.
+    numbers after its last entry, in (url, file_name) order and with gaps:
+    the rows are sorted in ranges, so a large account takes many tasks.
     """
     try:
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
@@ -101,12 +102,13 @@ def append_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str,
         ledger = spark.createDataFrame([], LEDGER_SCHEMA)
     fresh = new_pairs(candidates, ledger)
     last = ledger.groupBy("account_id").agg(F.max("seq").alias("last_seq"))
-    w = Window.partitionBy("account_id").orderBy("url", "file_name")
+    order = ["account_id", "url", "file_name"]
     rows = (
         fresh.join(last, "account_id", "left")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
         .select(
             "account_id",
-            (F.coalesce("last_seq", F.lit(0)) + F.row_number().over(w)).cast("long").alias("seq"),
+            (F.coalesce("last_seq", F.lit(0)) + 1 + F.monotonically_increasing_id()).alias("seq"),
             "url",
             "file_name",
         )

@@ -18,18 +18,20 @@ from archivist.operators import crawl, matching, reports
 from archivist.sources import captures as cap_src
 from archivist.sources import ledger as ledger_src
 from archivist.sources import manifest as man_src
-from archivist.sources.tables import SCHEMAS, Tables
+from archivist.sources.tables import SCHEMAS, Tables, table_path
 from archivist.session import run_dir
 from archivist.streaming.upsert import read_latest, read_log, write_batch
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
-                max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of `table` under `source_dir`, `max_files` files per micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source_dir)
+def read_stream(spark: SparkSession, source: str, table: str, max_files: int = 1000) -> DataFrame:
+    """Stream the Parquet files that `source` names with the schema of `table`, at most `max_files` per micro-batch."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files).parquet(source)
+
+
+def stream_table(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Stream a raw table of the folder `base`, whether it is one file or a folder of files."""
+    # a file source takes a single file only through a pattern
+    return read_stream(spark, table_path(base, table)[:-1] + "[t]", table)
 
 
 def _drain(query) -> None:
@@ -58,10 +60,10 @@ def ingest_stream(spark: SparkSession, source: DataFrame, table: str, quarantine
 
 def stream_capture_ingest(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_capture_ingest")
-    src = read_stream(spark, base, "captures", glob="captures.parquet")
+    src = stream_table(spark, base, "captures")
     for q in ingest_stream(spark, src, f"{out}/captures", f"{out}/quarantine", f"{out}/_checkpoints"):
         _drain(q)
-    return spark.read.parquet(f"{out}/captures").select(*cap_src.CAPTURE_COLUMNS)
+    return spark.read.schema(SCHEMAS["captures"]).parquet(f"{out}/captures").select(*cap_src.CAPTURE_COLUMNS)
 
 
 # Run counters ------------------------------------------------------------------------------
@@ -94,7 +96,7 @@ def run_counters_stream(attempts: DataFrame, out: str, checkpoint: str):
 
 def stream_run_counters(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_run_counters")
-    _drain(run_counters_stream(read_stream(spark, base, "fetch_attempts", glob="fetch_attempts.parquet"),
+    _drain(run_counters_stream(stream_table(spark, base, "fetch_attempts"),
                                f"{out}/counters", f"{out}/_checkpoint"))
     return read_latest(spark, f"{out}/counters", ["run_id"], RUN_COUNTER_COLUMNS)
 
@@ -114,7 +116,7 @@ def plateau_batch(polls_store: str, out: str):
 
 def stream_scroll_plateaus(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_scroll_plateaus")
-    src = read_stream(spark, base, "scroll_polls", glob="scroll_polls.parquet")
+    src = stream_table(spark, base, "scroll_polls")
     q = (src.writeStream.foreachBatch(plateau_batch(f"{out}/polls", f"{out}/plateaus"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _drain(q)
@@ -139,7 +141,7 @@ def reconcile_batch(base: str, out: str):
 
 def stream_reconcile_by_id_and_ledger(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_reconcile")
-    src = read_stream(spark, base, "fetch_attempts", glob="fetch_attempts.parquet")
+    src = stream_table(spark, base, "fetch_attempts")
     q = (src.writeStream.foreachBatch(reconcile_batch(base, f"{out}/decisions"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _drain(q)
@@ -168,7 +170,7 @@ def credits_batch(base: str, snaps_store: str, out: str):
 def stream_ledger_updates(spark: SparkSession, base: str) -> DataFrame:
     """Credit attempts as snapshot rows stream in; once drained, append the new pairs to the ledger once."""
     out = run_dir(spark, "stream_ledger_updates")
-    src = read_stream(spark, base, "folder_snapshots", glob="folder_snapshots.parquet")
+    src = stream_table(spark, base, "folder_snapshots")
     q = (src.writeStream.foreachBatch(credits_batch(base, f"{out}/snapshots", f"{out}/credits"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _drain(q)
@@ -192,6 +194,6 @@ def merge_listings_stream(source: DataFrame, store: str, checkpoint: str):
 
 def merge_archive_listings(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "merge_archive_listings")
-    src = read_stream(spark, base, "archive_files", glob="archive_files.parquet")
+    src = stream_table(spark, base, "archive_files")
     _drain(merge_listings_stream(src, f"{out}/manifest", f"{out}/_checkpoint"))
     return man_src.read_merged_manifest(spark, f"{out}/manifest").select(*man_src.MANIFEST_COLUMNS)

@@ -34,7 +34,7 @@ def test_titles(spark):
         "<div><div class='info'><p>Trip to the lake</p></div><div class='actions'><span>Download</span></div></div>",
         "<h1>  Padded   title </h1>",
     ])
-    got = {r.capture_id: r.title for r in pages.extract_page_title(pages.page_elements(p), p).collect()}
+    got = {r.capture_id: r.title for r in pages.extract_page_title(pages.page_elements(p)).collect()}
     assert got == {0: "Second", 1: None, 2: "Trip to the lake", 3: "Padded title"}
 
 
@@ -68,7 +68,7 @@ def test_page_census_and_signed_in(spark):
     p = page_rows(spark, ['<a href="/video/x1">a</a><a href="">b</a><a>c</a><img src="t.jpg">'
                           '<div class="user-avatar"></div>'])
     els = pages.page_elements(p)
-    c = pages.page_census(els, p).first()
+    c = pages.page_census(els).first()
     # the empty href resolves to the page URL, which is an item path
     assert (c.n_links, c.n_item_links, c.n_images) == (2, 2, 1)
     s = pages.flag_signed_in(pages.page_signals(els, p), p).first()

@@ -5,8 +5,10 @@ import random
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from archivist.operators import crawl, matching, reports
+from archivist.plans import jobs
 from archivist.sources import captures as cap_src
 from archivist.sources import ledger as ledger_src
 from archivist.sources import manifest as man_src
@@ -45,10 +47,10 @@ def test_run_counters_restart(spark, data_root, scratch):
     for f in files[:3]:
         shutil.copy(f"{full}/{f}", live)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    sj._drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts"), out, ck))
+    sj._drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts", max_files=1), out, ck))
     for f in files[3:]:
         shutil.copy(f"{full}/{f}", live)
-    sj._drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts"), out, ck))
+    sj._drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts", max_files=1), out, ck))
     got = read_latest(spark, out, ["run_id"], sj.RUN_COUNTER_COLUMNS)
     exp = reports.report_runs(read_table(spark, f"{data_root}/sf0.01", "fetch_attempts"))
     assert sorted(got.collect()) == sorted(exp.select(*sj.RUN_COUNTER_COLUMNS).collect())
@@ -63,7 +65,7 @@ def test_capture_ingest_restart(spark, data_root, scratch):
     for batch in (files[:2], files[2:]):
         for f in batch:
             shutil.copy(f"{full}/{f}", live)
-        for q in sj.ingest_stream(spark, sj.read_stream(spark, live, "captures"), table, quar, ck):
+        for q in sj.ingest_stream(spark, sj.read_stream(spark, live, "captures", max_files=1), table, quar, ck):
             sj._drain(q)
     got = spark.read.parquet(table).select(*cap_src.CAPTURE_COLUMNS)
     acc, rej = cap_src.split_captures(read_table(spark, f"{data_root}/sf0.01", "captures"))
@@ -76,7 +78,7 @@ def test_plateaus_and_reconcile_any_split(spark, data_root, scratch):
     base = f"{data_root}/sf0.01"
     polls = staged(data_root, scratch, "scroll_polls", parts=7, seed=5)
     out = f"{scratch}/p"
-    q = (sj.read_stream(spark, polls, "scroll_polls").writeStream
+    q = (sj.read_stream(spark, polls, "scroll_polls", max_files=1).writeStream
          .foreachBatch(sj.plateau_batch(f"{out}/polls", f"{out}/res"))
          .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
     sj._drain(q)
@@ -86,7 +88,7 @@ def test_plateaus_and_reconcile_any_split(spark, data_root, scratch):
 
     att = staged(data_root, scratch, "fetch_attempts", parts=4, seed=9)
     out = f"{scratch}/r"
-    q = (sj.read_stream(spark, att, "fetch_attempts").writeStream
+    q = (sj.read_stream(spark, att, "fetch_attempts", max_files=1).writeStream
          .foreachBatch(sj.reconcile_batch(base, f"{out}/dec"))
          .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
     sj._drain(q)
@@ -104,7 +106,7 @@ def test_merge_listings_any_split_and_remerge(spark, data_root, scratch):
     os.makedirs(folder)
     split_files(f"{base}/archive_files.parquet", folder, 5, 11)
     store = f"{scratch}/store"
-    sj._drain(sj.merge_listings_stream(sj.read_stream(spark, folder, "archive_files"), store, f"{scratch}/ck"))
+    sj._drain(sj.merge_listings_stream(sj.read_stream(spark, folder, "archive_files", max_files=1), store, f"{scratch}/ck"))
     cols = man_src.MANIFEST_COLUMNS
     first = sorted(man_src.read_merged_manifest(spark, store).select(cols).collect())
     again = spark.read.schema(SCHEMAS["archive_files"]).parquet(f"{folder}/part-002.parquet")
@@ -113,3 +115,18 @@ def test_merge_listings_any_split_and_remerge(spark, data_root, scratch):
     exp = man_src.load_archive_manifest(read_table(spark, base, "archive_files"))
     assert first == sorted(exp.select(cols).collect())
     assert sorted(second.select(cols).collect()) == sorted(exp.select(cols).collect())
+
+
+@pytest.mark.parametrize("job, batch, table", [
+    (sj.stream_run_counters, jobs.report_runs, "fetch_attempts"),
+    (sj.stream_scroll_plateaus, jobs.detect_scroll_plateau, "scroll_polls"),
+    (sj.merge_archive_listings, jobs.load_archive_manifest, "archive_files"),
+    (sj.stream_capture_ingest, jobs.ingest_captures, "captures"),
+])
+def test_streams_read_a_table_stored_as_a_folder(spark, data_root, scratch, job, batch, table):
+    os.makedirs(f"{scratch}/{table}.parquet")
+    split_files(f"{data_root}/sf0.001/{table}.parquet", f"{scratch}/{table}.parquet", 3, 2)
+    got = job(spark, scratch)
+    exp = batch(spark, f"{data_root}/sf0.001").select(got.columns)
+    assert exp.count() > 0
+    assert got.exceptAll(exp).isEmpty() and exp.exceptAll(got).isEmpty()
