@@ -269,6 +269,45 @@ def reconcile(items: DataFrame, manifest: DataFrame, ledger: DataFrame, titles_f
     )
 
 
+def decisions_at_attempts(attempts: DataFrame, titled: DataFrame, manifest: DataFrame, ledger: DataFrame,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per attempt, the full decision on its item from the files that were stored before it started.
+
+    Files are ranked by age, so each rule's best match is the file that has
+    been there longest; a rule counts for an attempt that started after that.
+    A file without a time counts as always there, and a ledger entry exists
+    as long as its file. Returns attempt_id, status, matched and matched_file.
+    """
+    by_age = manifest.withColumn("order_key", F.col("modified_at"))
+    items = titled.where(item_id(F.col("url")) != "")
+    named = ledger.join(by_age.select("account_id", "file_name", "order_key"), ["account_id", "file_name"])
+    by_ledger = _best(named, ITEM, "order_key", "file_name")
+    columns = [*ITEM, "tier", "since", "file_name", "status"]
+    known = (
+        match_by_id(items, by_age, profile)
+        .select(*ITEM, F.lit(1).alias("tier"), F.col("rank").alias("since"), "file_name", F.lit("id").alias("status"))
+        .unionByName(by_ledger.join(items.select(*ITEM), ITEM).select(
+            *ITEM, F.lit(2).alias("tier"), F.col("b.order_key").alias("since"), F.col("b.file_name").alias("file_name"),
+            F.lit("ledger").alias("status")))
+        .unionByName(title_candidates(items, by_age, profile).withColumnRenamed("a", "since").select(*columns))
+    )
+    rows = attempts.select("attempt_id", *ITEM, "started_at")
+    seen = (
+        rows.join(known, ITEM).where(F.col("since").isNull() | (F.col("since") < F.col("started_at")))
+        .groupBy("attempt_id").agg(F.min(F.struct("tier", "since", "file_name", "status")).alias("m"))
+    )
+    title = F.col("title")
+    status = (
+        F.when(item_id(F.col("url")) == "", F.lit("no_id"))
+        .when(F.col("m").isNotNull(), F.col("m.status"))
+        .when(title.isNull() | (title == ""), F.lit("no_title"))
+        .when(is_generic_title(title, profile), F.lit("generic"))
+        .otherwise(F.lit("no_match"))
+    )
+    return rows.join(titled, ITEM, "left").join(seen, "attempt_id", "left").select(
+        "attempt_id", status.alias("status"), F.col("m").isNotNull().alias("matched"), F.col("m.file_name").alias("matched_file"))
+
+
 def all_match_pairs(items: DataFrame, titled: DataFrame, manifest: DataFrame, ledger: DataFrame,
                     profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Every rule's best pair per item, regardless of which rule would win: (account_id, url, file_name, tier)."""

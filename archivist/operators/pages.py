@@ -410,6 +410,27 @@ def page_census(elements: DataFrame) -> DataFrame:
     return counts
 
 
+def page_overview(elements: DataFrame, n: int = 10) -> DataFrame:
+    """Per page with html: its title, the counts of `page_census`, and its first `n` links and item links.
+
+    Needs the text of `a` and `title` elements. Link texts are cut to 50
+    characters, those of item links to 30, and item links without text say so.
+    """
+    link = tag_is("a") & has_attr("href")
+
+    def first(wanted: Column, text: Column) -> Column:
+        found = F.array_sort(F.collect_list(F.when(wanted, F.struct("pos", "href", text.alias("text")))))
+        return F.transform(F.slice(found, 1, n), lambda x: F.struct(x["href"].alias("href"), x["text"].alias("text")))
+
+    is_item = link & F.coalesce(F.col("href").contains("/video/"), F.lit(False))
+    return elements.groupBy("capture_id").agg(
+        F.coalesce(F.min(F.when(tag_is("title"), F.struct("pos", "text")))["text"], F.lit("")).alias("page_title"),
+        F.count_if(link).alias("n_links"), F.count_if(is_item).alias("n_item_links"), F.count_if(tag_is("img")).alias("n_images"),
+        first(link, F.substring("text", 1, 50)).alias("first_links"),
+        first(is_item, F.when(F.col("text") == "", F.lit("No text")).otherwise(F.substring("text", 1, 30))).alias("item_links"),
+    )
+
+
 def _direct_title_rules() -> list[Column]:
     return [
         tag_is("h1"), tag_is("h2"), tag_is("h3"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from archivist.functions.columns import file_ext, file_stem, is_generic_title, item_id, seconds_between
-from archivist.operators import crawl, graph, matching, pages, reports, urls
+from archivist.operators import crawl, downloads, graph, matching, pages, reports, urls
 from archivist.operators.matching import ITEM
 from archivist.profile import DEFAULT_PROFILE
 from archivist.session import ensure_checkpoint_dir, run_dir
@@ -220,6 +220,23 @@ def discover_items(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def explain_empty_crawls(spark: SparkSession, base: str) -> DataFrame:
+    """For each crawl that found no items, the page it read: title, counts and first links."""
+    t = Tables(spark, base)
+    caps = t.captures
+    ensure_checkpoint_dir(spark)
+    chosen = crawl.choose_listing(caps, _signals(t), urls.classify_listing_urls(caps, t.accounts)).select(
+        "crawl_id", "capture_id").checkpoint(eager=True)
+    listings = caps.join(chosen.select("capture_id"), "capture_id", "left_semi")
+    filled = urls.filter_candidate_links(_links(listings)).select("capture_id").distinct()
+    shown = crawl.pages_of_empty_crawls(caps, chosen, filled).checkpoint(eager=True)
+    read = caps.join(shown.select("capture_id"), "capture_id", "left_semi")
+    overview = pages.page_overview(pages.page_elements(read, text_tags=("a", "title")))
+    return shown.join(caps.select("capture_id", "account_id", "url"), "capture_id").join(overview, "capture_id", "left").select(
+        "crawl_id", "account_id", "capture_id", "url", "page_title", "n_links", "n_item_links", "n_images",
+        "first_links", "item_links")
+
+
 # Items and titles ---------------------------------------------------------------------
 
 def extract_item_titles(spark: SparkSession, base: str) -> DataFrame:
@@ -311,10 +328,25 @@ def reconcile_by_id_and_ledger(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_items(spark: SparkSession, base: str) -> DataFrame:
     """Full decision per handled item: status, whether matched, and the matched file."""
     t = Tables(spark, base)
-    ensure_checkpoint_dir(spark)
+    return reconciled(t, items_of(t))
+
+
+def reconciled(t: Tables, items: DataFrame) -> DataFrame:
+    """Full decision for `items` (account_id, url, first_attempt_id) against the tables as they stand."""
+    ensure_checkpoint_dir(t.spark)
     # Six rules read the manifest; it is one row per stored file, so it is written once.
     manifest = manifest_of(t).checkpoint(eager=True)
-    return matching.reconcile(items_of(t), manifest, ledger_of(t), titles_for(t), P)
+    return matching.reconcile(items, manifest, ledger_of(t), titles_for(t), P)
+
+
+def plan_backup_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The backup run that each crawl calls for: its items in order, each to be skipped or fetched."""
+    t = Tables(spark, base)
+    ensure_checkpoint_dir(spark)
+    found = discover_items(spark, base).select("crawl_id", "account_id", "idx", "total", "url").checkpoint(eager=True)
+    decided = reconciled(t, found.groupBy(*ITEM).agg(F.min("idx").alias("first_attempt_id")))
+    return found.join(decided, ITEM).select(
+        "crawl_id", "account_id", "idx", "total", "url", "status", "matched_file", (~F.col("matched")).alias("fetch"))
 
 
 def backup_status_by_account(spark: SparkSession, base: str) -> DataFrame:
@@ -334,12 +366,17 @@ def build_fetch_worklist(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _decided_at_attempts(t: Tables, attempts: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(t.spark)
+    titled = titles_for(t)(attempts.select(*ITEM))
+    return matching.decisions_at_attempts(attempts, titled, manifest_of(t).checkpoint(eager=True), ledger_of(t), P)
+
+
 def skip_decision_disagreements(spark: SparkSession, base: str) -> DataFrame:
-    """Attempts whose recorded skip flag contradicts the archive's evidence under the full rules."""
+    """Attempts whose recorded skip flag contradicts what the archive held when they started."""
     t = Tables(spark, base)
-    dec = reconcile_items(spark, base)
     a = reports.unique_attempts(t.fetch_attempts)
-    x = a.join(dec.select(*ITEM, "status", "matched", "matched_file"), ITEM)
+    x = a.join(_decided_at_attempts(t, a), "attempt_id")
     kind = (F.when(F.col("already") & ~F.col("matched"), F.lit("skipped_without_evidence"))
             .when(~F.col("already") & F.col("matched"), F.lit("fetched_though_stored")))
     return x.where(kind.isNotNull()).select(
@@ -353,7 +390,7 @@ def serial_run_replay(spark: SparkSession, base: str) -> DataFrame:
     The backup tool checks the folder before each item, so a file fetched for
     one item can make a later item of the same run look stored (two items
     with one title, or one item listed twice). Per attempt this gives the
-    decision against the archive, the rule by which a file fetched earlier in
+    decision against the archive as it was when the attempt started, the rule by which a file fetched earlier in
     the run matches it, and whether the tool would have skipped it, beside
     the skip flag the run recorded.
 
@@ -364,13 +401,9 @@ def serial_run_replay(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     ensure_checkpoint_dir(spark)
-    attempts = reports.unique_attempts(t.fetch_attempts).select("attempt_id", "run_id", "account_id", "url", "already")
-    decided = reconcile_items(spark, base).select(*ITEM, F.col("status").alias("archive_status"), "matched")
-    snaps = t.folder_snapshots.dropDuplicates(["attempt_id", "phase", "file_name"])
-    after = snaps.where(F.col("phase") == "after").select("attempt_id", "file_name")
-    before = snaps.where(F.col("phase") == "before").select("attempt_id", "file_name")
-    fresh = after.join(before, ["attempt_id", "file_name"], "left_anti").where(~F.col("file_name").startswith("."))
-    credit = fresh.groupBy("attempt_id").agg(F.min("file_name").alias("file_name"))
+    attempts = reports.unique_attempts(t.fetch_attempts).select("attempt_id", "run_id", "account_id", "url", "started_at", "already")
+    decided = _decided_at_attempts(t, attempts).select("attempt_id", F.col("status").alias("archive_status"), "matched")
+    credit = downloads.new_files(t.folder_snapshots).groupBy("attempt_id").agg(F.min("file_name").alias("file_name"))
     fetched = credit.join(attempts, "attempt_id").select(
         F.col("run_id").alias("account_id"), "file_name", file_stem(F.col("file_name")).alias("stem"),
         file_ext(F.col("file_name")).alias("ext"), F.lit(False).alias("hidden"),
@@ -398,7 +431,7 @@ def serial_run_replay(spark: SparkSession, base: str) -> DataFrame:
                    & (F.col("h.rank") < F.col("a.attempt_id")))
             .groupBy("a.attempt_id").agg(F.min("h.tier").alias("tier")))
     w = Window.partitionBy("run_id").orderBy("attempt_id")
-    out = attempts.join(decided, ITEM, "left").join(seen, "attempt_id", "left")
+    out = attempts.join(decided, "attempt_id", "left").join(seen, "attempt_id", "left")
     replay_skip = F.coalesce(F.col("matched"), F.lit(False)) | F.col("tier").isNotNull()
     return out.select(
         "run_id", "attempt_id", F.row_number().over(w).cast("long").alias("idx"), "account_id", "url",
@@ -453,11 +486,7 @@ def account_backup_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def new_download_credits(t: Tables) -> DataFrame:
     """(account_id, url, file_name): the smallest new non-dot name of each attempt's folder snapshot."""
-    snaps = t.folder_snapshots.dropDuplicates(["attempt_id", "phase", "file_name"])
-    after = snaps.where(F.col("phase") == "after").select("attempt_id", "file_name")
-    before = snaps.where(F.col("phase") == "before").select("attempt_id", "file_name")
-    fresh = after.join(before, ["attempt_id", "file_name"], "left_anti").where(~F.col("file_name").startswith("."))
-    credit = fresh.groupBy("attempt_id").agg(F.min("file_name").alias("file_name"))
+    credit = downloads.new_files(t.folder_snapshots).groupBy("attempt_id").agg(F.min("file_name").alias("file_name"))
     a = reports.unique_attempts(t.fetch_attempts).select("attempt_id", "account_id", "url")
     return credit.join(a, "attempt_id").select("account_id", "url", "file_name")
 
@@ -472,6 +501,20 @@ def record_new_downloads(spark: SparkSession, base: str) -> DataFrame:
     return appended.select("account_id", "url", "file_name")
 
 
+def repeat_downloads(spark: SparkSession, base: str) -> DataFrame:
+    """Items fetched more than once, and the bytes that a working skip check would have saved."""
+    t = Tables(spark, base)
+    return downloads.repeat_downloads(t.fetch_attempts, t.folder_snapshots)
+
+
+def rebuild_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Store a ledger that names finished, still stored files only, and return it."""
+    t, out = Tables(spark, base), run_dir(spark, "rebuilt_ledger")
+    ensure_checkpoint_dir(spark)
+    ledger_src.write_ledger_table(downloads.rebuilt_ledger(ledger_of(t), t.fetch_attempts, t.folder_snapshots, manifest_of(t)), out)
+    return spark.read.schema(ledger_src.LEDGER_SCHEMA).parquet(out).select("account_id", "seq", "url", "file_name")
+
+
 def write_run_audit(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "run_audit")
     audit = reports.run_audit(Tables(spark, base).fetch_attempts)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivist.operators import crawl, matching, reports
+from archivist.plans import jobs as batch_jobs
 from archivist.sources import captures as cap_src
 from archivist.sources import ledger as ledger_src
 from archivist.sources import manifest as man_src
@@ -125,6 +126,8 @@ def stream_scroll_plateaus(spark: SparkSession, base: str) -> DataFrame:
 
 # Reconcile by ID and ledger ----------------------------------------------------------------
 
+RECONCILED = ("account_id long, url string, item_id string, title string, status string, matched boolean, "
+              "matched_file string, first_attempt_id long")
 DECISION_COLUMNS = ["account_id", "url", "item_id", "status", "matched_file"]
 
 
@@ -148,6 +151,35 @@ def stream_reconcile_by_id_and_ledger(spark: SparkSession, base: str) -> DataFra
     return read_latest(spark, f"{out}/decisions", ["account_id", "url"], DECISION_COLUMNS)
 
 
+# Full reconciliation -------------------------------------------------------------------------
+
+def full_reconcile_batch(base: str, out: str):
+    """foreachBatch body: the full decision, titles included, for the batch's items."""
+    def run(batch: DataFrame, bid: int) -> None:
+        t = Tables(batch.sparkSession, base)
+        write_batch(batch_jobs.reconciled(t, matching.distinct_items(batch)), out, bid)
+    return run
+
+
+def latest_decisions(spark: SparkSession, log: str) -> DataFrame:
+    """Each item's latest decision, with the smallest attempt seen in any batch."""
+    decided = spark.read.schema(f"{RECONCILED}, batch_id long").parquet(log)
+    values = ["title", "status", "matched", "matched_file"]
+    latest = decided.groupBy("account_id", "url").agg(
+        F.max_by(F.struct(*values), "batch_id").alias("v"), F.min("first_attempt_id").alias("first_attempt_id"))
+    return latest.select("account_id", "url", "v.*", "first_attempt_id")
+
+
+def stream_reconcile_items(spark: SparkSession, base: str) -> DataFrame:
+    """The full reconciliation, kept up to date as runs hand in their attempts."""
+    out = run_dir(spark, "stream_reconcile_items")
+    write_batch(spark.createDataFrame([], RECONCILED), f"{out}/decisions", 0)  # an empty stream has an empty result
+    q = (stream_table(spark, base, "fetch_attempts").writeStream.foreachBatch(full_reconcile_batch(base, f"{out}/decisions"))
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    _drain(q)
+    return latest_decisions(spark, f"{out}/decisions")
+
+
 # Ledger updates ----------------------------------------------------------------------------
 
 def credits_batch(base: str, snaps_store: str, out: str):
