@@ -85,26 +85,16 @@ def new_pairs(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     return candidates.select(*keys).distinct().join(ledger.select(*keys), keys, "left_anti")
 
 
-def append_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str, staging: str) -> DataFrame:
-    """Append the pairs not yet in the ledger table at `ledger_path`; returns the appended rows.
+def numbered_pairs(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The pairs not yet in `ledger`, as entries that follow each account's last one.
 
-    The new rows are written to `staging` before the append, so the job never
-    reads the table it is writing. Each account's new rows get sequence
-    numbers after its last entry, in (url, file_name) order and with gaps:
-    the rows are sorted in ranges, so a large account takes many tasks.
+    Sequence numbers go in (url, file_name) order and with gaps: the rows are
+    sorted in ranges, so a large account takes many tasks.
     """
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-        ledger.columns
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
-    fresh = new_pairs(candidates, ledger)
     last = ledger.groupBy("account_id").agg(F.max("seq").alias("last_seq"))
     order = ["account_id", "url", "file_name"]
-    rows = (
-        fresh.join(last, "account_id", "left")
+    return (
+        new_pairs(candidates, ledger).join(last, "account_id", "left")
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .select(
             "account_id",
@@ -113,7 +103,22 @@ def append_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str,
             "file_name",
         )
     )
-    rows.write.mode("overwrite").parquet(staging)
+
+
+def append_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str, staging: str) -> DataFrame:
+    """Append the pairs not yet in the ledger table at `ledger_path`; returns the appended rows.
+
+    The new rows are written to `staging` before the append, so the job never
+    reads the table it is writing.
+    """
+    try:
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+        ledger.columns
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    numbered_pairs(candidates, ledger).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(LEDGER_SCHEMA).parquet(staging)
     staged.write.mode("append").parquet(ledger_path)
     return staged

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivist.operators import crawl, matching, reports
+from archivist.operators import crawl, downloads, matching, reports
 from archivist.plans import jobs as batch_jobs
 from archivist.sources import captures as cap_src
 from archivist.sources import ledger as ledger_src
@@ -69,7 +69,8 @@ def stream_capture_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 # Run counters ------------------------------------------------------------------------------
 
-RUN_COUNTER_COLUMNS = ["run_id", "account_id", "n_downloaded", "n_skipped", "n_failed", "n_unknown", "n_total"]
+RUN_COUNTERS = ("run_id long, account_id long, n_downloaded long, n_skipped long, n_failed long, n_unknown long, "
+                "n_total long")
 
 
 def run_counters_stream(attempts: DataFrame, out: str, checkpoint: str):
@@ -99,18 +100,22 @@ def stream_run_counters(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_run_counters")
     _drain(run_counters_stream(stream_table(spark, base, "fetch_attempts"),
                                f"{out}/counters", f"{out}/_checkpoint"))
-    return read_latest(spark, f"{out}/counters", ["run_id"], RUN_COUNTER_COLUMNS)
+    return read_latest(spark, f"{out}/counters", ["run_id"], RUN_COUNTERS)
 
 
 # Scroll plateaus ---------------------------------------------------------------------------
 
+POLLS = "crawl_id long, poll_seq int, height long, polled_at timestamp_ntz"
+PLATEAUS = "crawl_id long, stop_seq int"
+
+
 def plateau_batch(polls_store: str, out: str):
     """foreachBatch body: keep the batch's polls, then recompute the crawls it touched."""
     def run(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
         write_batch(batch.select("crawl_id", "poll_seq", "height", "polled_at"), polls_store, bid)
         touched = batch.select("crawl_id").distinct()
-        seen = read_log(spark, polls_store).join(touched, "crawl_id", "left_semi").drop("batch_id")
+        seen = read_log(spark, polls_store, POLLS).join(touched, "crawl_id", "left_semi").drop("batch_id")
         write_batch(crawl.detect_scroll_plateau(seen), out, bid)
     return run
 
@@ -121,14 +126,14 @@ def stream_scroll_plateaus(spark: SparkSession, base: str) -> DataFrame:
     q = (src.writeStream.foreachBatch(plateau_batch(f"{out}/polls", f"{out}/plateaus"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _drain(q)
-    return read_latest(spark, f"{out}/plateaus", ["crawl_id"], ["crawl_id", "stop_seq"])
+    return read_latest(spark, f"{out}/plateaus", ["crawl_id"], PLATEAUS)
 
 
 # Reconcile by ID and ledger ----------------------------------------------------------------
 
 RECONCILED = ("account_id long, url string, item_id string, title string, status string, matched boolean, "
               "matched_file string, first_attempt_id long")
-DECISION_COLUMNS = ["account_id", "url", "item_id", "status", "matched_file"]
+DECISIONS = "account_id long, url string, item_id string, status string, matched_file string"
 
 
 def reconcile_batch(base: str, out: str):
@@ -148,7 +153,7 @@ def stream_reconcile_by_id_and_ledger(spark: SparkSession, base: str) -> DataFra
     q = (src.writeStream.foreachBatch(reconcile_batch(base, f"{out}/decisions"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _drain(q)
-    return read_latest(spark, f"{out}/decisions", ["account_id", "url"], DECISION_COLUMNS)
+    return read_latest(spark, f"{out}/decisions", ["account_id", "url"], DECISIONS)
 
 
 # Full reconciliation -------------------------------------------------------------------------
@@ -163,7 +168,7 @@ def full_reconcile_batch(base: str, out: str):
 
 def latest_decisions(spark: SparkSession, log: str) -> DataFrame:
     """Each item's latest decision, with the smallest attempt seen in any batch."""
-    decided = spark.read.schema(f"{RECONCILED}, batch_id long").parquet(log)
+    decided = read_log(spark, log, RECONCILED)
     values = ["title", "status", "matched", "matched_file"]
     latest = decided.groupBy("account_id", "url").agg(
         F.max_by(F.struct(*values), "batch_id").alias("v"), F.min("first_attempt_id").alias("first_attempt_id"))
@@ -173,7 +178,6 @@ def latest_decisions(spark: SparkSession, log: str) -> DataFrame:
 def stream_reconcile_items(spark: SparkSession, base: str) -> DataFrame:
     """The full reconciliation, kept up to date as runs hand in their attempts."""
     out = run_dir(spark, "stream_reconcile_items")
-    write_batch(spark.createDataFrame([], RECONCILED), f"{out}/decisions", 0)  # an empty stream has an empty result
     q = (stream_table(spark, base, "fetch_attempts").writeStream.foreachBatch(full_reconcile_batch(base, f"{out}/decisions"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _drain(q)
@@ -182,37 +186,46 @@ def stream_reconcile_items(spark: SparkSession, base: str) -> DataFrame:
 
 # Ledger updates ----------------------------------------------------------------------------
 
+SNAPSHOTS = "attempt_id long, phase string, file_name string, size_bytes long"
+CREDITS = "attempt_id long, account_id long, url string, file_name string"
+
+
 def credits_batch(base: str, snaps_store: str, out: str):
     """foreachBatch body: keep the batch's snapshot rows, then re-credit the attempts it touched."""
     def run(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch.select("attempt_id", "phase", "file_name"), snaps_store, bid)
+        write_batch(batch.select("attempt_id", "phase", "file_name", "size_bytes"), snaps_store, bid)
         touched = batch.select("attempt_id").distinct()
-        seen = read_log(spark, snaps_store).join(touched, "attempt_id", "left_semi").drop("batch_id")
-        seen = seen.dropDuplicates(["attempt_id", "phase", "file_name"])
-        after = seen.where(F.col("phase") == "after").select("attempt_id", "file_name")
-        before = seen.where(F.col("phase") == "before").select("attempt_id", "file_name")
-        fresh = after.join(before, ["attempt_id", "file_name"], "left_anti").where(~F.col("file_name").startswith("."))
-        credit = touched.join(fresh.groupBy("attempt_id").agg(F.min("file_name").alias("file_name")), "attempt_id", "left")
+        seen = read_log(spark, snaps_store, SNAPSHOTS).join(touched, "attempt_id", "left_semi")
+        first = downloads.new_files(seen).groupBy("attempt_id").agg(F.min("file_name").alias("file_name"))
         a = reports.unique_attempts(Tables(spark, base).fetch_attempts).select("attempt_id", "account_id", "url")
-        write_batch(credit.join(a, "attempt_id"), out, bid)
+        write_batch(touched.join(first, "attempt_id", "left").join(a, "attempt_id"), out, bid)
     return run
 
 
-def stream_ledger_updates(spark: SparkSession, base: str) -> DataFrame:
-    """Credit attempts as snapshot rows stream in; once drained, append the new pairs to the ledger once."""
-    out = run_dir(spark, "stream_ledger_updates")
-    src = stream_table(spark, base, "folder_snapshots")
-    q = (src.writeStream.foreachBatch(credits_batch(base, f"{out}/snapshots", f"{out}/credits"))
+def update_ledger(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Credit attempts as snapshot rows stream in; once drained, add the new pairs to the ledger below `out`.
+
+    The job can be stopped at any point and run again with the same `out`.
+    The ledger keeps the old entries and the added pairs in two parts, and
+    the second is always written as a whole from all credits: an append that
+    is repeated changes nothing. Returns the pairs added.
+    """
+    q = (stream_table(spark, base, "folder_snapshots").writeStream
+         .foreachBatch(credits_batch(base, f"{out}/snapshots", f"{out}/credits"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _drain(q)
-    credits = read_latest(spark, f"{out}/credits", ["attempt_id"], ["attempt_id", "account_id", "url", "file_name"])
-    t = Tables(spark, base)
-    ledger_path = f"{out}/ledger"
-    ledger_src.write_ledger_table(ledger_src.parse_ledger_lines(t.ledger_lines), ledger_path)
-    candidates = credits.where(F.col("file_name").isNotNull())
-    appended = ledger_src.append_ledger(spark, candidates, ledger_path, f"{out}/staging")
-    return appended.select("account_id", "url", "file_name")
+    credits = read_latest(spark, f"{out}/credits", ["attempt_id"], CREDITS).where(F.col("file_name").isNotNull())
+    old, added = f"{out}/ledger/part=old", f"{out}/ledger/part=added"
+    ledger_src.write_ledger_table(batch_jobs.ledger_of(Tables(spark, base)), old)
+    entries = ledger_src.numbered_pairs(credits, spark.read.schema(ledger_src.LEDGER_SCHEMA).parquet(old))
+    ledger_src.write_ledger_table(entries, added)
+    return spark.read.schema(ledger_src.LEDGER_SCHEMA).parquet(added).select("account_id", "url", "file_name")
+
+
+def stream_ledger_updates(spark: SparkSession, base: str) -> DataFrame:
+    """The pairs that a ledger update from streamed folder snapshots adds."""
+    return update_ledger(spark, base, run_dir(spark, "stream_ledger_updates"))
 
 
 # Archive listings --------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,23 +27,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows of the log, or None when nothing was written yet."""
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of the log, with the columns `schema` and batch_id; none when nothing was written yet."""
+    columns = f"{schema}, batch_id long"
     try:
-        df = spark.read.parquet(path)
-        df.columns
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+        return spark.read.schema(columns).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Per key, the row written by the highest batch."""
-    log = read_log(spark, path)
-    if log is None:
-        return None
+    log = read_log(spark, path, schema)
+    columns = [c for c in log.columns if c != "batch_id"]
     values = [c for c in columns if c not in keys]
     best = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("v"))
     return best.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)

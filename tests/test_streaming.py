@@ -51,9 +51,9 @@ def test_run_counters_restart(spark, data_root, scratch):
     for f in files[3:]:
         shutil.copy(f"{full}/{f}", live)
     sj._drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts", max_files=1), out, ck))
-    got = read_latest(spark, out, ["run_id"], sj.RUN_COUNTER_COLUMNS)
+    got = read_latest(spark, out, ["run_id"], sj.RUN_COUNTERS)
     exp = reports.report_runs(read_table(spark, f"{data_root}/sf0.01", "fetch_attempts"))
-    assert sorted(got.collect()) == sorted(exp.select(*sj.RUN_COUNTER_COLUMNS).collect())
+    assert sorted(got.collect()) == sorted(exp.select(*got.columns).collect())
 
 
 def test_capture_ingest_restart(spark, data_root, scratch):
@@ -82,7 +82,7 @@ def test_plateaus_and_reconcile_any_split(spark, data_root, scratch):
          .foreachBatch(sj.plateau_batch(f"{out}/polls", f"{out}/res"))
          .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
     sj._drain(q)
-    got = read_latest(spark, f"{out}/res", ["crawl_id"], ["crawl_id", "stop_seq"])
+    got = read_latest(spark, f"{out}/res", ["crawl_id"], sj.PLATEAUS)
     exp = crawl.detect_scroll_plateau(read_table(spark, base, "scroll_polls"))
     assert sorted(got.collect()) == sorted(exp.collect())
 
@@ -92,12 +92,12 @@ def test_plateaus_and_reconcile_any_split(spark, data_root, scratch):
          .foreachBatch(sj.reconcile_batch(base, f"{out}/dec"))
          .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
     sj._drain(q)
-    got = read_latest(spark, f"{out}/dec", ["account_id", "url"], sj.DECISION_COLUMNS)
+    got = read_latest(spark, f"{out}/dec", ["account_id", "url"], sj.DECISIONS)
     exp = matching.reconcile_by_id_and_ledger(
         read_table(spark, base, "fetch_attempts").select("account_id", "url"),
         man_src.load_archive_manifest(read_table(spark, base, "archive_files")),
         ledger_src.parse_ledger_lines(read_table(spark, base, "ledger_lines")))
-    assert sorted(got.collect()) == sorted(exp.select(*sj.DECISION_COLUMNS).collect())
+    assert sorted(got.collect()) == sorted(exp.select(*got.columns).collect())
 
 
 def test_merge_listings_any_split_and_remerge(spark, data_root, scratch):
@@ -130,3 +130,37 @@ def test_streams_read_a_table_stored_as_a_folder(spark, data_root, scratch, job,
     exp = batch(spark, f"{data_root}/sf0.001").select(got.columns)
     assert exp.count() > 0
     assert got.exceptAll(exp).isEmpty() and exp.exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize("failing", ["write_batch", "write_ledger_table"])
+def test_ledger_updates_survive_a_stop_at_any_write(spark, data_root, scratch, monkeypatch, failing):
+    base = f"{data_root}/sf0.001"
+    for name in ("fetch_attempts", "ledger_lines"):
+        os.symlink(f"{base}/{name}.parquet", f"{scratch}/{name}.parquet")
+    os.makedirs(f"{scratch}/folder_snapshots.parquet")
+    split_files(f"{base}/folder_snapshots.parquet", f"{scratch}/folder_snapshots.parquet", 2, 4)
+    owner = sj if failing == "write_batch" else ledger_src
+    write, calls = getattr(owner, failing), []
+
+    def stops_after_the_second(*args):
+        write(*args)
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(owner, failing, stops_after_the_second)
+    with pytest.raises(Exception, match="stopped"):
+        sj.update_ledger(spark, scratch, f"{scratch}/out")
+    want = sorted(jobs.record_new_downloads(spark, base).collect())
+    for _ in range(2):
+        assert sorted(sj.update_ledger(spark, scratch, f"{scratch}/out").collect()) == want
+    assert len(want) > 0 and spark.read.parquet(f"{scratch}/out/ledger").where("part = 'added'").count() == len(want)
+
+
+@pytest.mark.parametrize("job, table", [
+    (sj.stream_run_counters, "fetch_attempts"), (sj.stream_scroll_plateaus, "scroll_polls"),
+    (sj.stream_reconcile_by_id_and_ledger, "fetch_attempts"), (sj.stream_ledger_updates, "folder_snapshots")])
+def test_streams_of_empty_tables_are_empty(spark, scratch, job, table):
+    for name in {table, "fetch_attempts", "archive_files", "ledger_lines"}:
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    assert job(spark, scratch).count() == 0
