@@ -109,11 +109,6 @@ def outcome(ok: Column, already: Column) -> Column:
     )
 
 
-def collapse_ws(col: Column) -> Column:
-    """Collapse white-space runs to one space and strip both ends."""
-    return py_strip(F.regexp_replace(col, rf"(?U){_WS}+", " "))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from `start` to `end`, both without a time zone; the session's zone plays no part."""
     gap = end - start

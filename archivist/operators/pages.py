@@ -168,20 +168,6 @@ def anc_class(token: str) -> Callable[[Column], Column]:
     return lambda a: has_class(token, a["attrs"])
 
 
-def first_rule(elements: DataFrame, rules: Sequence[Column], keys: Sequence[str] = ("capture_id",)) -> DataFrame:
-    """Per page, (rule_rank, pos): the first element of the first rule that matches anything."""
-    firsts = elements.groupBy(*keys).agg(
-        *[F.min(F.when(r, F.col("pos"))).alias(f"r{i}") for i, r in enumerate(rules, start=1)]
-    )
-    pick = F.coalesce(*[
-        F.when(F.col(f"r{i}").isNotNull(), F.struct(F.lit(i).alias("rule_rank"), F.col(f"r{i}").alias("pos")))
-        for i in range(1, len(rules) + 1)
-    ])
-    return firsts.select(*keys, pick.alias("m")).where(F.col("m").isNotNull()).select(
-        *keys, F.col("m.rule_rank").alias("rule_rank"), F.col("m.pos").alias("pos")
-    )
-
-
 # Rule sets --------------------------------------------------------------------
 
 def link_rules() -> list[Column]:
