@@ -25,6 +25,7 @@ from archivist.functions.columns import (
     name_variants,
     strip_quality,
 )
+from archivist.functions.folding import folded
 from archivist.profile import DEFAULT_PROFILE, Profile
 
 ITEM = ["account_id", "url"]
@@ -190,6 +191,31 @@ def match_flexible_title(titled: DataFrame, manifest: DataFrame, profile: Profil
     return best.select(*ITEM, F.col("b.file_name").alias("file_name"), F.col("b.r").alias("rank"))
 
 
+# Near misses ------------------------------------------------------------------
+
+def missed_copies(titled: DataFrame, manifest: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Video files that fit an item's title but for letter case, Unicode form or white space.
+
+    A file fits if its folded stem starts with the first 20 characters of the
+    folded title, or with all of a shorter one. Returns every fitting pair:
+    account_id, url, file_name, title.
+    """
+    items = (
+        titled.select(*ITEM, "title", F.substring(folded(F.col("title")), 1, profile.truncate_len).alias("key"))
+        .where(F.length("key") > 0)
+    )
+    lengths = items.select("account_id", F.length("key").alias("n"))
+    files = (
+        manifest.where(~F.col("hidden") & F.lower("ext").isin(*profile.title_exts))
+        .select("account_id", "file_name", F.substring(folded(F.col("stem")), 1, profile.truncate_len).alias("start"))
+    )
+    cut = (
+        spread_files(files, lengths).where(F.length("start") >= F.col("n"))
+        .select("account_id", "file_name", F.expr("substring(start, 1, n)").alias("key"))
+    )
+    return items.join(cut, ["account_id", "key"]).select(*ITEM, "file_name", "title")
+
+
 # Combined ---------------------------------------------------------------------
 
 def reconcile_by_id_and_ledger(items: DataFrame, manifest: DataFrame, ledger: DataFrame,

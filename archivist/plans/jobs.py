@@ -19,6 +19,7 @@ from archivist.operators.matching import ITEM
 from archivist.profile import DEFAULT_PROFILE
 from archivist.session import ensure_checkpoint_dir, run_dir
 from archivist.sources import captures as cap_src
+from archivist.sources import catalog as cat_src
 from archivist.sources import ledger as ledger_src
 from archivist.sources import manifest as man_src
 from archivist.sources.tables import SCHEMAS, Tables
@@ -339,6 +340,31 @@ def reconciled(t: Tables, items: DataFrame) -> DataFrame:
     return matching.reconcile(items, manifest, ledger_of(t), titles_for(t), P)
 
 
+def export_video_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Write every item the archive holds, with its account, title and file, as CSV; returns the rows read back."""
+    t = Tables(spark, base)
+    ensure_checkpoint_dir(spark)
+    items, manifest = items_of(t), manifest_of(t).checkpoint(eager=True)
+    # The catalogue names the title of every item, so the title rules read the same lookup.
+    titles = titles_for(t)(items)
+    held = matching.reconcile(items, manifest, ledger_of(t), lambda _: titles, P).where("matched")
+    files = manifest.select("account_id", F.col("file_name").alias("matched_file"), "size_bytes", "modified_at")
+    catalog = (
+        held.drop("title").join(titles, ITEM, "left").join(files, ["account_id", "matched_file"])
+        .join(t.accounts.select("account_id", "handle"), "account_id", "left")
+        .select("account_id", "handle", "url", "title", "status", F.col("matched_file").alias("file_name"), "size_bytes", "modified_at")
+    )
+    out = run_dir(spark, "video_catalog")
+    cat_src.write_catalog(catalog, out)
+    return cat_src.read_catalog(spark, out, catalog.schema)
+
+
+def find_missed_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Stored files that probably hold an unmatched item but are spelled differently from its title."""
+    open_items = reconcile_items(spark, base).where(F.col("status") == "no_match").select(*ITEM, "title").checkpoint(eager=True)
+    return matching.missed_copies(open_items, manifest_of(Tables(spark, base)), P)
+
+
 def plan_backup_runs(spark: SparkSession, base: str) -> DataFrame:
     """The backup run that each crawl calls for: its items in order, each to be skipped or fetched."""
     t = Tables(spark, base)
