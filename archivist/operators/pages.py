@@ -11,7 +11,7 @@ a join of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -52,10 +52,11 @@ ELEMENT_SCHEMA = T.StructType([
     T.StructField("href", T.StringType()),
 ])
 
-_FLUSH_ROWS = 20000
+#: Elements, ancestors and characters of text that one output batch may hold.
+_FLUSH_SIZE = 4_000_000
 
 
-def _element_batches(batches: Iterable[pa.RecordBatch], text_tags, keep_attrs) -> Iterable[pa.RecordBatch]:
+def _element_batches(batches: Iterable[pa.RecordBatch], text_tags, keep_attrs, flags=()) -> Iterable[pa.RecordBatch]:
     schema = pa.schema([
         ("capture_id", pa.int64()), ("pos", pa.int32()), ("parent_pos", pa.int32()), ("depth", pa.int32()),
         ("end_pos", pa.int32()), ("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())),
@@ -63,8 +64,9 @@ def _element_batches(batches: Iterable[pa.RecordBatch], text_tags, keep_attrs) -
             ("pos", pa.int32()), ("end_pos", pa.int32()), ("depth", pa.int32()), ("tag", pa.string()),
             ("attrs", pa.map_(pa.string(), pa.string())),
         ]))),
-        ("first_text", pa.string()), ("text", pa.string()), ("href", pa.string()),
+        ("first_text", pa.string()), ("text", pa.string()), ("href", pa.string()), *[(f, pa.bool_()) for f in flags],
     ])
+    held = 0
     cols: dict[str, list] = {f.name: [] for f in schema}
 
     def flush():
@@ -77,7 +79,8 @@ def _element_batches(batches: Iterable[pa.RecordBatch], text_tags, keep_attrs) -
         ids = batch.column("capture_id").to_pylist()
         urls = batch.column("url").to_pylist()
         pages = batch.column("html").to_pylist()
-        for cid, url, page in zip(ids, urls, pages):
+        marks = [batch.column(f).to_pylist() for f in flags]
+        for row, (cid, url, page) in enumerate(zip(ids, urls, pages)):
             if page is None:
                 continue
             elements, segs = build_tree(page)
@@ -105,25 +108,35 @@ def _element_batches(batches: Iterable[pa.RecordBatch], text_tags, keep_attrs) -
                 cols["text"].append(collapse("".join(segs[el.seg_start:el.seg_end])) if wants_text else None)
                 href = el.attrs.get("href")
                 cols["href"].append(None if href is None else resolve_url(url, href))
-            if len(cols["pos"]) >= _FLUSH_ROWS:
-                yield flush()
+                for flag, mark in zip(flags, marks):
+                    cols[flag].append(mark[row])
+                # Deeply nested pages repeat ancestors and text, so a page may take several batches.
+                held += 200 + 50 * len(chain) + len(cols["text"][-1] or "")
+                if held >= _FLUSH_SIZE:
+                    yield flush()
+                    held = 0
     if cols["pos"]:
         yield flush()
 
 
 def page_elements(pages: DataFrame, text_tags: Sequence[str] | None = None,
-                  ancestor_attrs: Sequence[str] | None = ANCESTOR_ATTRS) -> DataFrame:
+                  ancestor_attrs: Sequence[str] | None = ANCESTOR_ATTRS,
+                  flags: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per element of every page with non-null html.
 
     `pages` needs capture_id, url and html; only those columns are shipped to
     Python. Descendant text is the largest column, so `text_tags` limits the
     elements that carry it (None: all, empty: none). `ancestor_attrs` limits
-    the attributes copied into each ancestor (None keeps all of them).
+    the attributes copied into each ancestor (None keeps all of them). `flags`
+    are true-or-false facts about a page that each of its elements carries.
     """
     keep = None if ancestor_attrs is None else frozenset(ancestor_attrs)
     tags = None if text_tags is None else frozenset(text_tags)
-    src = pages.select("capture_id", "url", "html").where(F.col("html").isNotNull())
-    return src.mapInArrow(lambda it: _element_batches(it, tags, keep), ELEMENT_SCHEMA)
+    flags = flags or {}
+    src = pages.select("capture_id", "url", "html", *[c.alias(n) for n, c in flags.items()]).where(F.col("html").isNotNull())
+    schema = T.StructType(ELEMENT_SCHEMA.fields + [T.StructField(n, T.BooleanType()) for n in flags])
+    names = tuple(flags)
+    return src.mapInArrow(lambda it: _element_batches(it, tags, keep, names), schema)
 
 
 # Predicates -------------------------------------------------------------------
@@ -294,8 +307,8 @@ def _any(rules: Sequence[Column]) -> Column:
     return out
 
 
-def page_signals(elements: DataFrame, pages: DataFrame) -> DataFrame:
-    """Everything the listing and session jobs need from a page, in one aggregation.
+def page_signals(pages: DataFrame) -> DataFrame:
+    """Everything the listing and session jobs need from a page, in one parse and one aggregation.
 
     One row per page with html: has_items (a probe matched), page_mark (a
     signed-in marker matched), login_rank/login_pos (first sign-in rule and
@@ -303,31 +316,22 @@ def page_signals(elements: DataFrame, pages: DataFrame) -> DataFrame:
     element) and not_found (the raw source says "not found", any case).
     """
     login = login_wall_rules()
+    elements = page_elements(pages, text_tags=("title",), flags={"not_found": F.lower("html").contains("not found")})
     agg = elements.groupBy("capture_id").agg(
         F.bool_or(_any(probe_rules())).alias("has_items"),
         F.bool_or(_any(signed_in_rules())).alias("page_mark"),
         F.min(F.when(tag_is("title"), F.struct("pos", "text"))).alias("title_el"),
+        F.bool_or("not_found").alias("not_found"),
         *[F.min(F.when(r, F.col("pos"))).alias(f"l{i}") for i, r in enumerate(login, start=1)],
     )
     first_login = F.coalesce(*[
         F.when(F.col(f"l{i}").isNotNull(), F.struct(F.lit(i).alias("rank"), F.col(f"l{i}").alias("pos")))
         for i in range(1, len(login) + 1)
     ])
-    base = pages.where(F.col("html").isNotNull()).select(
-        "capture_id", F.lower("html").contains("not found").alias("not_found")
+    return agg.select(
+        "capture_id", "has_items", "page_mark", first_login["rank"].alias("login_rank"), first_login["pos"].alias("login_pos"),
+        F.col("title_el.text").alias("page_title"), "not_found",
     )
-    return base.join(agg, "capture_id", "left").select(
-        "capture_id",
-        F.coalesce("has_items", F.lit(False)).alias("has_items"),
-        F.coalesce("page_mark", F.lit(False)).alias("page_mark"),
-        first_login["rank"].alias("login_rank"),
-        first_login["pos"].alias("login_pos"),
-        F.col("title_el.text").alias("page_title"),
-        "not_found",
-    )
-
-
-SIGNAL_TEXT_TAGS = ("title",)
 
 
 def flag_item_pages(signals: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ def manifest_of(t: Tables) -> DataFrame:
     return man_src.load_archive_manifest(t.archive_files)
 
 
+def _stored_manifest(t: Tables) -> DataFrame:
+    """The manifest written to the shared folder, for jobs that read it several times."""
+    ensure_checkpoint_dir(t.spark)
+    return manifest_of(t).checkpoint(eager=True)
+
+
 def ledger_of(t: Tables) -> DataFrame:
     """The parsed ledger; a missing table is an empty ledger, any other failure is raised."""
     try:
@@ -69,9 +75,7 @@ def titles_for(t: Tables):
 
 
 def _signals(t: Tables) -> DataFrame:
-    caps = t.captures
-    els = pages.page_elements(caps, text_tags=pages.SIGNAL_TEXT_TAGS)
-    return pages.page_signals(els, caps)
+    return pages.page_signals(t.captures)
 
 
 def _links(page_rows: DataFrame) -> DataFrame:
@@ -334,17 +338,14 @@ def reconcile_items(spark: SparkSession, base: str) -> DataFrame:
 
 def reconciled(t: Tables, items: DataFrame) -> DataFrame:
     """Full decision for `items` (account_id, url, first_attempt_id) against the tables as they stand."""
-    ensure_checkpoint_dir(t.spark)
     # Six rules read the manifest; it is one row per stored file, so it is written once.
-    manifest = manifest_of(t).checkpoint(eager=True)
-    return matching.reconcile(items, manifest, ledger_of(t), titles_for(t), P)
+    return matching.reconcile(items, _stored_manifest(t), ledger_of(t), titles_for(t), P)
 
 
 def export_video_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Write every item the archive holds, with its account, title and file, as CSV; returns the rows read back."""
     t = Tables(spark, base)
-    ensure_checkpoint_dir(spark)
-    items, manifest = items_of(t), manifest_of(t).checkpoint(eager=True)
+    items, manifest = items_of(t), _stored_manifest(t)
     # The catalogue names the title of every item, so the title rules read the same lookup.
     titles = titles_for(t)(items)
     held = matching.reconcile(items, manifest, ledger_of(t), lambda _: titles, P).where("matched")
@@ -393,9 +394,8 @@ def build_fetch_worklist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _decided_at_attempts(t: Tables, attempts: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(t.spark)
     titled = titles_for(t)(attempts.select(*ITEM))
-    return matching.decisions_at_attempts(attempts, titled, manifest_of(t).checkpoint(eager=True), ledger_of(t), P)
+    return matching.decisions_at_attempts(attempts, titled, _stored_manifest(t), ledger_of(t), P)
 
 
 def skip_decision_disagreements(spark: SparkSession, base: str) -> DataFrame:
@@ -466,15 +466,15 @@ def serial_run_replay(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _pairs(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
+def _pairs(t: Tables, manifest: DataFrame) -> DataFrame:
+    """Every rule's best pair per handled item; `manifest` should be stored, since each rule reads it."""
     items = t.fetch_attempts.select(*ITEM).distinct()
-    return matching.all_match_pairs(items, extract_item_titles(spark, base), manifest_of(t), ledger_of(t), P)
+    return matching.all_match_pairs(items, titles_for(t)(items), manifest, ledger_of(t), P)
 
 
 def files_claimed_by_many_items(spark: SparkSession, base: str) -> DataFrame:
-    pairs = _pairs(spark, base)
-    out = pairs.groupBy("account_id", "file_name").agg(
+    t = Tables(spark, base)
+    out = _pairs(t, _stored_manifest(t)).groupBy("account_id", "file_name").agg(
         F.count_distinct("url").alias("n_items"), F.array_sort(F.collect_set("tier")).alias("tiers")
     )
     return out.where(F.col("n_items") >= 2)
@@ -482,19 +482,20 @@ def files_claimed_by_many_items(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_archive_files(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    files = matching.video_files(manifest_of(t), P.title_exts)
-    claimed = _pairs(spark, base).select("account_id", "file_name")
-    named = ledger_of(t).select("account_id", "file_name")
-    left = files.join(claimed, ["account_id", "file_name"], "left_anti").join(named, ["account_id", "file_name"], "left_anti")
-    return left.join(manifest_of(t), ["account_id", "file_name"]).select("account_id", "file_name", "size_bytes", "modified_at")
+    manifest, name = _stored_manifest(t), ["account_id", "file_name"]
+    files = manifest.where(~F.col("hidden") & F.col("ext").isin(*P.title_exts)).select(*name, "size_bytes", "modified_at")
+    known = _pairs(t, manifest).select(*name).unionByName(ledger_of(t).select(*name))
+    return files.join(known, name, "left_anti")
 
 
 def match_clusters(spark: SparkSession, base: str) -> DataFrame:
-    return graph.match_clusters(_pairs(spark, base))
+    t = Tables(spark, base)
+    return graph.match_clusters(_pairs(t, _stored_manifest(t)))
 
 
 def one_to_one_file_assignment(spark: SparkSession, base: str) -> DataFrame:
-    return graph.one_to_one_assignment(_pairs(spark, base))
+    t = Tables(spark, base)
+    return graph.one_to_one_assignment(_pairs(t, _stored_manifest(t)))
 
 
 def account_backup_coverage(spark: SparkSession, base: str) -> DataFrame:

@@ -23,7 +23,7 @@ def test_links_rules_and_dedupe(spark):
     assert {r.href for r in links} == {"https://www.reelnest.example/video/ABC123"}
     uniq = urls.dedupe_links(urls.filter_candidate_links(pages.extract_links(pages.page_elements(p)))).collect()
     assert len(uniq) == 1 and uniq[0].seq == 1 and uniq[0].first_rule == 4
-    sig = {r.capture_id: r.has_items for r in pages.page_signals(pages.page_elements(p), p).collect()}
+    sig = {r.capture_id: r.has_items for r in pages.page_signals(p).collect()}
     assert sig == {0: True, 1: True}
 
 
@@ -57,7 +57,7 @@ def test_error_pages_and_login_wall(spark):
         "<p>fine</p>",
         "<form><input name='email'><button>Sign in</button></form><a>Log in</a>",
     ])
-    sig = pages.page_signals(pages.page_elements(p, text_tags=pages.SIGNAL_TEXT_TAGS), p)
+    sig = pages.page_signals(p)
     err = {r.capture_id: r.is_error for r in pages.flag_error_pages(sig).collect()}
     assert err == {0: True, 1: False, 2: False}
     wall = {r.capture_id: (r.rule_rank, r.pos) for r in pages.detect_login_wall(sig).collect()}
@@ -71,6 +71,20 @@ def test_page_census_and_signed_in(spark):
     c = pages.page_census(els).first()
     # the empty href resolves to the page URL, which is an item path
     assert (c.n_links, c.n_item_links, c.n_images) == (2, 2, 1)
-    s = pages.flag_signed_in(pages.page_signals(els, p), p).first()
+    s = pages.flag_signed_in(pages.page_signals(p), p).first()
     assert s.signed_in and s.evidence == "page"
     assert pages.page_elements(p).where(F.col("tag") == "a").count() == 3
+
+
+def test_signals_read_each_page_once_and_cover_empty_ones(spark, scratch):
+    rows = [(1, URL, ""), (2, URL, None), (3, URL, "page NOT found"), (4, URL, "<!-- nothing -->")]
+    spark.createDataFrame(rows, "capture_id long, url string, html string").write.parquet(f"{scratch}/pages")
+    signals = pages.page_signals(spark.read.parquet(f"{scratch}/pages"))
+    assert {r.capture_id: r.is_error for r in pages.flag_error_pages(signals).collect()} == {1: False, 3: True, 4: False}
+    assert signals._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_deeply_nested_pages_come_in_several_batches(spark):
+    p = page_rows(spark, ["<div>" * 600 + "x"])
+    found = pages.page_elements(p).where("tag = 'div'").select("pos", F.size("ancestors").alias("n")).collect()
+    assert sorted(r.n for r in found) == list(range(2, 602))
