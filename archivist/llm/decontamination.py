@@ -1,12 +1,12 @@
 """Benchmark decontamination: find test items in training text, also edited or paraphrased ones.
 
-Two passes over the text, neither of which shuffles it. The first counts in
-how many documents each three-word run of the items occurs. An item's rare
-runs become its seeds: those not much more frequent than its rarest quarter.
-So common phrases start no comparison, yet an item that was copied thousands
-of times keeps all its own runs, and edits spare some. The second pass looks up
-the seeds in each document and scores item against passage by Smith-Waterman
-alignment over words, many pairs at a time.
+One pass over the text, which doesn't shuffle it. Every three-word run of an
+item is a seed, however common it is: an edited copy may share nothing else
+with the item. Where a document holds a seed, the passage around it is a
+candidate. Most that come from a common phrase share too few words with the
+item to reach the wanted similarity, and a count of these words drops them.
+The others are scored by Smith-Waterman alignment over words, many pairs at a
+time.
 
 The items are held in memory in blocks of bounded size; a larger benchmark
 takes more blocks, not more memory.
@@ -15,17 +15,15 @@ takes more blocks, not more memory.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 3
-COMMON = 10
 BLOCK_ITEMS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAKS = "array<struct<item_id: long, similarity: double, first_word: int, last_word: int>>"
@@ -36,7 +34,7 @@ def words(text: str | None) -> list[str]:
 
 
 class Items:
-    """Benchmark items as word numbers, with the keys of their three-word runs."""
+    """Benchmark items as word numbers, with the sorted keys of their three-word runs as seeds."""
 
     def __init__(self, items: Sequence[tuple[int, str]]):
         self.vocabulary: dict[str, int] = {}
@@ -46,27 +44,19 @@ class Items:
             if len(found) >= SEED_WORDS:
                 self.ids.append(item_id)
                 self.texts.append(np.array(found, np.int32))
-        self.runs = [run_keys(t)[1] for t in self.texts]
-        self.keys = np.unique(np.concatenate(self.runs)) if self.runs else np.zeros(0, np.uint64)
+        self.sizes = np.array([len(t) for t in self.texts], np.int64)
+        runs = [run_keys(t) for t in self.texts]
+        key = np.concatenate([np.zeros(0, np.uint64), *(keys for _, keys in runs)])
+        order = np.argsort(key, kind="stable")
+        self.seed_key = key[order]
+        self.seed_item = np.repeat(np.arange(len(runs)), [len(keys) for _, keys in runs])[order]
+        self.seed_offset = np.concatenate([np.zeros(0, np.int64), *(places for places, _ in runs)])[order]
 
     def numbers(self, text: str | None) -> np.ndarray:
         """The text's words by number; 0 for words that no item has."""
         found = words(text)
         return np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.int32, len(found))
 
-    def seed(self, documents: np.ndarray) -> None:
-        """Choose the seeds, given for each key the number of documents that hold it; runs in no document are left out."""
-        key, item, offset = [], [], []
-        for i, runs in enumerate(self.runs):
-            often = documents[np.searchsorted(self.keys, runs)]
-            present = often > 0
-            limit = COMMON * (1 + np.quantile(often[present], 0.25)) if present.any() else 0
-            for k in np.flatnonzero(present & (often <= limit)):
-                key.append(runs[k]), item.append(i), offset.append(k)
-        order = np.argsort(np.array(key, np.uint64), kind="stable")
-        self.seed_key = np.array(key, np.uint64)[order]
-        self.seed_item, self.seed_offset = np.array(item, np.int64)[order], np.array(offset, np.int64)[order]
-
 
 def run_keys(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and 64-bit keys of the three-word runs whose words are all known."""
@@ -102,24 +92,37 @@ def align(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> tuple[
     return best, row, column
 
 
-def _candidates(items: Items, numbers: np.ndarray) -> list[tuple[int, int, int]]:
-    """(item, first word, end) of the passages that a seed hit points to; hits on nearby diagonals share one."""
+def _candidates(items: Items, numbers: np.ndarray, min_similarity: float) -> list[tuple[int, int, int]]:
+    """(item, first word, end) of the passages that a seed hit points to; hits on nearby diagonals share one.
+
+    Each match takes a word of the passage that the item has too, so passages
+    with fewer such words than the similarity needs matches are left out.
+    """
     places, keys = run_keys(numbers)
     low, high = np.searchsorted(items.seed_key, keys), np.searchsorted(items.seed_key, keys, "right")
-    found = set()
-    for place, lo, hi in zip(places[high > low], low[high > low], high[high > low]):
-        for item, offset in zip(items.seed_item[lo:hi], items.seed_offset[lo:hi]):
-            size = len(items.texts[item])
-            step = max(8, size // 4)
-            near = (int(place) - int(offset)) // step * step
-            found.add((int(item), max(0, near - step), min(len(numbers), near + 2 * step + size)))
-    return sorted(found)
+    hits = high - low
+    if not hits.any():
+        return []
+    seed = np.repeat(high - np.cumsum(hits), hits) + np.arange(hits.sum())
+    item = items.seed_item[seed]
+    size = items.sizes[item]
+    step = np.maximum(8, size // 4)
+    near = (np.repeat(places, hits) - items.seed_offset[seed]) // step * step
+    found = set(zip(item.tolist(), np.maximum(0, near - step).tolist(), np.minimum(len(numbers), near + 2 * step + size).tolist()))
+    shared, out = np.zeros(len(items.vocabulary) + 1, bool), []
+    for i, start, end in sorted(found):
+        text = items.texts[i]
+        shared[text] = True
+        if np.count_nonzero(shared[numbers[start:end]]) >= min_similarity * len(text):
+            out.append((i, start, end))
+        shared[text] = False
+    return out
 
 
 def leaks_in(items: Items, texts: Sequence[str | None], min_similarity: float, pairs: int = 1024) -> list[list[dict]]:
     """For each text the items found in it, each with its best passage."""
     numbers = [items.numbers(t) for t in texts]
-    todo = [(len(items.texts[c[0]]), d, *c) for d, n in enumerate(numbers) for c in _candidates(items, n)]
+    todo = [(len(items.texts[c[0]]), d, *c) for d, n in enumerate(numbers) for c in _candidates(items, n, min_similarity)]
     todo.sort()
     best: dict[tuple[int, int], tuple] = {}
     for k in range(0, len(todo), pairs):
@@ -139,26 +142,6 @@ def leaks_in(items: Items, texts: Sequence[str | None], min_similarity: float, p
     return out
 
 
-def _documents_with(docs: DataFrame, items: Items) -> np.ndarray:
-    """For each key of `items` the number of documents that hold it."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.keys), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                keys = np.unique(run_keys(items.numbers(text.as_py()))[1])
-                at = np.searchsorted(items.keys, keys)
-                at = at[np.append(items.keys, np.uint64(0))[at] == keys]
-                total[at] += 1
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["key", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    documents = np.zeros(len(items.keys), np.int64)
-    for row in counted.toLocalIterator():
-        documents[row["key"]] = row["n"]
-    return documents
-
-
 def with_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """`docs` with the column `leaks`: the items of `benchmark` (item_id, text) found in `text`.
 
@@ -174,7 +157,6 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     for k in range(blocks):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         items = Items([tuple(r) for r in block.collect()])
-        items.seed(_documents_with(docs, items))
         found.append(_finder(items, min_similarity)(F.col("text")))
     return docs.withColumn("leaks", F.concat(*found))
 

@@ -121,3 +121,13 @@ def test_leaks_found_verbatim_and_edited(spark, block):
     assert {k: [x.item_id for x in v] for k, v in got.items()} == {1: [0], 2: [1], 3: [2], 4: [], 5: [], 6: [], 7: []}
     assert (got[1][0].similarity, got[1][0].first_word, got[1][0].last_word) == (1.0, 200, 239)
     assert with_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").isEmpty()
+
+
+@pytest.mark.parametrize("changed, similarity", [({6, 13}, 0.85), ({3, 7, 11, 15, 19}, 0.65)])
+def test_leaks_found_in_many_copies_of_one_edit(spark, changed, similarity):
+    item = [f"w{k}" for k in range(20)]  # made up for the test
+    edited = ["new" if k in changed else w for k, w in enumerate(item)]
+    docs = spark.createDataFrame([(0, " ".join(item))] + [(k, " ".join(edited)) for k in range(1, 31)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: [x.similarity for x in r.leaks] for r in with_leaks(docs, benchmark).collect()}
+    assert got == {0: [1.0]} | {k: [similarity] for k in range(1, 31)}
