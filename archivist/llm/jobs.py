@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs, held_out = _read(spark, base, "documents"), fold(F.col("doc_id"), 3) == 1
     dictionaries = language.learn_dictionaries(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), dictionaries).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin")
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin", "found.rejected")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

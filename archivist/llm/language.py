@@ -22,7 +22,8 @@ SAMPLES = 200
 SAMPLE_CHARS = 1000
 WINDOW = 4000
 LEVEL = 3
-PREDICTION = "lang string, score double, margin double"
+MIN_MARGIN = 0.05
+PREDICTION = "lang string, score double, margin double, rejected boolean"
 
 
 def letters(text: str | None) -> str:
@@ -48,14 +49,15 @@ def learn_dictionaries(docs: DataFrame, samples: int = SAMPLES, sample_chars: in
     return {lang: "".join(parts).encode() for lang, parts in sorted(found.items()) if "".join(parts).strip()}
 
 
-def language(text: Column, dictionaries: Mapping[str, bytes]) -> Column:
-    """Struct of lang, score and margin for each text.
+def language(text: Column, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> Column:
+    """Struct of lang, score, margin and rejected for each text.
 
-    `margin` is how much larger the second smallest size is, as a share of it;
-    callers reject a prediction whose margin is too narrow for them. `score`
+    `margin` is how much larger the second smallest size is, as a share of it.
+    A prediction with a margin under `min_margin` is `rejected`: the text is
+    too short or too mixed to tell, and `lang` is only the best guess. `score`
     is the probability of the language if each size is a code length. A null
     text or one without a letter is `und` with score 0 and margin 0, and so is
-    every text if there is no dictionary.
+    every text if there is no dictionary; these are rejected too.
     """
     names = list(dictionaries)
     contents = list(dictionaries.values())
@@ -72,14 +74,15 @@ def language(text: Column, dictionaries: Mapping[str, bytes]) -> Column:
             for text in texts:
                 plain = letters(text)
                 if plain.isspace() or not packers:
-                    out.append((UNKNOWN, 0.0, 0.0))
+                    out.append((UNKNOWN, 0.0, 0.0, True))
                     continue
                 parts = [plain[k:k + WINDOW].encode() for k in range(0, len(plain), WINDOW)]
                 sizes = np.array([sum(len(p.compress(part)) for part in parts) for p in packers], float)
                 best = int(sizes.argmin())
                 rest = np.delete(sizes, best)
                 likely = 1 / np.exp2(8 * (sizes[best] - sizes)).sum()
-                out.append((names[best], float(likely), float(1 - sizes[best] / rest.min()) if len(rest) else 1.0))
-            yield pd.DataFrame(out, columns=["lang", "score", "margin"])
+                margin = float(1 - sizes[best] / rest.min()) if len(rest) else 1.0
+                out.append((names[best], float(likely), margin, margin < min_margin))
+            yield pd.DataFrame(out, columns=["lang", "score", "margin", "rejected"])
 
     return predict(text)

@@ -29,6 +29,17 @@ def test_language(spark):
     assert df.select(language.language(F.col("text"), {}).alias("found")).first().found.lang == "und"
 
 
+def test_language_rejects_narrow_margins(spark):
+    rows = [(k, t, lang) for lang in WORDS for k, t in enumerate(texts(lang, 40, lang))]
+    dictionaries = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    plain, mixed = texts("de", 1, "plain")[0], "xq"  # letters that no language has
+    df = spark.createDataFrame([(0, plain), (1, mixed), (2, None)], "k int, text string")
+    got = {r.k: r.found for r in df.select("k", language.language(F.col("text"), dictionaries).alias("found")).collect()}
+    assert [got[k].rejected for k in range(3)] == [False, True, True] and got[1].lang in WORDS
+    strict = df.select(language.language(F.col("text"), dictionaries, min_margin=1.0).alias("found"))
+    assert all(r.found.rejected for r in strict.collect())
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up sentences: rude words make a text toxic, runs of signs make it poor."""
