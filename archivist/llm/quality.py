@@ -1,7 +1,8 @@
 """Quality classifier on random-indexing word vectors.
 
 Every word has a fixed random vector; a word's meaning vector is the sum of
-the random vectors around its occurrences. A document is the mean and spread
+the random vectors around its occurrences in all documents, with or without a
+label. A document is the mean and spread
 of its words' vectors. A two-layer network turns that into a probability,
 whose temperature is set on rows the network wasn't trained on.
 """
@@ -120,23 +121,32 @@ def fit_network(x: np.ndarray, y: np.ndarray, vectors: np.ndarray, epochs: int =
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit word vectors and network on up to `sample_rows` labelled documents; `labels` has doc_id and quality.
-
-    Without labelled rows every text gets the score 0.5.
-    """
-    sample = labelled_sample(docs, labels, "quality", sample_rows)
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """Meaning vector of each bucket of words, from every text of `docs`; tasks sum their own texts, and the sums are merged by bucket."""
+    names = [f"v{k}" for k in range(SIZE)]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, random, total = Buckets(), index_vectors(), np.zeros((BUCKETS, SIZE), np.float32)
+        buckets, random, total = Buckets(), index_vectors(), np.zeros((BUCKETS, SIZE))
         for batch in batches:
             total += context_sums(batch.column("text").to_pylist(), buckets, random)
-        yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
+        held = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(held), *(pa.array(column) for column in total[held].T)], names=["bucket", *names])
 
-    total = np.zeros((BUCKETS, SIZE), np.float32)
-    for row in sample.coalesce(8).mapInArrow(sums, "total binary").toLocalIterator():  # one table a task
-        total += np.frombuffer(row["total"], np.float32).reshape(total.shape)
-    vectors = unit(total)
+    schema = ", ".join(["bucket long", *(f"{n} double" for n in names)])
+    # one row for each bucket at most
+    merged = docs.select("text").mapInArrow(sums, schema).groupBy("bucket").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
+    total = np.zeros((BUCKETS, SIZE))
+    total[merged["bucket"].to_numpy(int)] = merged[names].to_numpy()
+    return unit(total)
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
+    """Fit word vectors on all of `docs` and the network on up to `sample_rows` labelled ones; `labels` has doc_id and quality.
+
+    Without labelled rows every text gets the score 0.5.
+    """
+    vectors = word_vectors(docs)
+    sample = labelled_sample(docs, labels, "quality", sample_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = Buckets()

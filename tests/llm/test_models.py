@@ -78,6 +78,17 @@ def test_quality_and_calibration(spark, labelled):
     assert scores[0] == scores[1] and 0 <= scores[0] <= 1
 
 
+def test_word_vectors_come_from_all_documents(spark, labelled):
+    docs, labels = labelled
+    unlabelled = spark.createDataFrame([(20_000, "zyx wvu zyx tsr", "x")], docs.schema)  # made-up words
+    everything = docs.union(unlabelled)
+    model = quality.train(everything, labels, sample_rows=100)
+    buckets = quality.Buckets()
+    assert model.vectors[buckets.of("zyx")].any()
+    all_texts = [r.text for r in everything.select("text").collect()]
+    assert np.array_equal(model.vectors, quality.unit(quality.context_sums(all_texts, buckets, quality.index_vectors()).astype(float)))
+
+
 def test_training_without_labels(spark, labelled):
     docs, labels = labelled
     one = docs.limit(1)
