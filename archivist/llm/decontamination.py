@@ -8,6 +8,10 @@ item to reach the wanted similarity, and a count of these words drops them.
 The others are scored by Smith-Waterman alignment over words, many pairs at a
 time.
 
+In scripts that put no spaces between words, each character counts as a word.
+An item of one or two words is a seed as a whole, so only exact copies of it
+are found.
+
 The items are held in memory in blocks of bounded size; a larger benchmark
 takes more blocks, not more memory.
 """
@@ -24,28 +28,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 3
+#: Thai, Lao, Burmese, Khmer and Tai letters, kana, bopomofo and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua9e0-\ua9ff\uaa60-\uaadf\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|\w")
 BLOCK_ITEMS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAKS = "array<struct<item_id: long, similarity: double, first_word: int, last_word: int>>"
 
 
 def words(text: str | None) -> list[str]:
-    return re.findall(r"\w+", (text or "").lower())
+    return WORD.findall((text or "").lower())
 
 
 class Items:
-    """Benchmark items as word numbers, with the sorted keys of their three-word runs as seeds."""
+    """Benchmark items as word numbers, with the sorted keys of their runs as seeds."""
 
     def __init__(self, items: Sequence[tuple[int, str]]):
         self.vocabulary: dict[str, int] = {}
         self.ids, self.texts = [], []
         for item_id, text in items:
             found = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
-            if len(found) >= SEED_WORDS:
+            if found:
                 self.ids.append(item_id)
                 self.texts.append(np.array(found, np.int32))
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
-        runs = [run_keys(t) for t in self.texts]
+        self.run_sizes = sorted({SEED_WORDS, *(min(len(t), SEED_WORDS) for t in self.texts)})
+        runs = [run_keys(t, min(len(t), SEED_WORDS)) for t in self.texts]
         key = np.concatenate([np.zeros(0, np.uint64), *(keys for _, keys in runs)])
         order = np.argsort(key, kind="stable")
         self.seed_key = key[order]
@@ -58,13 +66,14 @@ class Items:
         return np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.int32, len(found))
 
 
-def run_keys(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and 64-bit keys of the three-word runs whose words are all known."""
-    if len(numbers) < SEED_WORDS:
+def run_keys(numbers: np.ndarray, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Places and 64-bit keys of the runs of `size` words, three at most, that are all known."""
+    n = len(numbers) - size + 1
+    if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     known = numbers > 0
-    places = np.flatnonzero(known[:-2] & known[1:-1] & known[2:])
-    a, b, c = (numbers[places + k].astype(np.uint64) for k in range(SEED_WORDS))
+    places = np.flatnonzero(np.logical_and.reduce([known[k:k + n] for k in range(size)]))
+    a, b, c = (numbers[places + k].astype(np.uint64) if k < size else np.uint64(0) for k in range(SEED_WORDS))
     return places, (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xC2B2AE3D27D4EB4F) + c
 
 
@@ -98,7 +107,7 @@ def _candidates(items: Items, numbers: np.ndarray, min_similarity: float) -> lis
     Each match takes a word of the passage that the item has too, so passages
     with fewer such words than the similarity needs matches are left out.
     """
-    places, keys = run_keys(numbers)
+    places, keys = map(np.concatenate, zip(*(run_keys(numbers, size) for size in items.run_sizes)))
     low, high = np.searchsorted(items.seed_key, keys), np.searchsorted(items.seed_key, keys, "right")
     hits = high - low
     if not hits.any():
@@ -148,8 +157,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     The similarity of an item is the alignment score of its best passage as a
     share of the score of the whole item word for word; `first_word` and
     `last_word` place the passage. Case, punctuation and white space don't
-    count. Null or empty texts have no leaks. Items of under three words are
-    too common to tell a leak and are never found.
+    count. Null or empty texts have no leaks. Items of one or two words are
+    found wherever a text holds exactly these words.
     """
     benchmark = benchmark.select("item_id", "text").where("text is not null").distinct()
     blocks = -(-benchmark.count() // block_items)

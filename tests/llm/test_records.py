@@ -131,3 +131,13 @@ def test_leaks_found_in_many_copies_of_one_edit(spark, changed, similarity):
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     got = {r.doc_id: [x.similarity for x in r.leaks] for r in with_leaks(docs, benchmark).collect()}
     assert got == {0: [1.0]} | {k: [similarity] for k in range(1, 31)}
+
+
+def test_leaks_of_few_words_and_without_spaces(spark):
+    # all sentences are made up for the test
+    items = [(1, "北京是哪个国家的首都"), (2, "ประเทศไทยมีกี่จังหวัด"), (3, "blue whale"), (4, "Reykjavik"), (5, "犬"), (6, "!")]
+    rows = [(1, "有人问北京是哪个国家的首都吗"), (2, "ถามว่าประเทศไทยมีกี่จังหวัดครับ"), (3, "the Blue, whale sings"), (4, "in reykjavik"), (5, "これは犬です"),
+            (6, "有人问北京是那个国家的首都吗"), (7, "blue or whale !"), (8, "whale blue")]
+    got = with_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: [(x.item_id, x.similarity) for x in r.leaks] for r in got} == {k: [(k, 1.0)] for k in range(1, 6)} | {6: [(1, 0.85)], 7: [], 8: []}
+    assert [(x.first_word, x.last_word) for r in got if r.doc_id in (3, 5) for x in r.leaks] == [(1, 2), (3, 3)]
