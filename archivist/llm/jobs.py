@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivist.llm import decontamination, exact_dedup, language, packing, quality, sharding, simhash, toxicity, warc
+from archivist.llm import decontamination, exact_dedup, language, main_text, packing, quality, sharding, simhash, toxicity, warc
 from archivist.llm.rows import stored
 from archivist.llm.samples import fold
 from archivist.session import run_dir
@@ -45,6 +45,12 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     return warc.page_records(stored(warc.read_chunks(spark, archives, payload=False), "records"))
 
 
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and other parts."""
+    pages = _read(spark, base, "pages")
+    return main_text.extract_main_text(pages, main_text.train(pages))
+
+
 def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
     """Every benchmark item found in a document: doc_id, item_id, similarity, first_word, last_word."""
     found = decontamination.with_leaks(_read(spark, base, "documents").select("doc_id", "text"), _read(spark, base, "benchmark"))
