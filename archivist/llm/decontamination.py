@@ -151,8 +151,8 @@ def leaks_in(items: Items, texts: Sequence[str | None], min_similarity: float, p
     return out
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """`docs` with the column `leaks`: the items of `benchmark` (item_id, text) found in `text`.
+def leaks(text: Column, benchmark: DataFrame, min_similarity: float = 0.5, block_items: int = BLOCK_ITEMS) -> Column:
+    """The items of `benchmark` (item_id, text) found in `text`: an array of item_id, similarity, first_word, last_word.
 
     The similarity of an item is the alignment score of its best passage as a
     share of the score of the whole item word for word; `first_word` and
@@ -166,8 +166,13 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     for k in range(blocks):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         items = Items([tuple(r) for r in block.collect()])
-        found.append(_finder(items, min_similarity)(F.col("text")))
-    return docs.withColumn("leaks", F.concat(*found))
+        found.append(_finder(items, min_similarity)(text))
+    return F.concat(*found)
+
+
+def with_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """`docs` with the column `leaks` of its `text`; a column of that name is replaced."""
+    return docs.withColumn("leaks", leaks(F.col("text"), benchmark, min_similarity, block_items))
 
 
 def _finder(items: Items, min_similarity: float):

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivist.llm.rows import ROW, marked, marks, numbered, stored
+from archivist.llm.rows import ROW, marked, marks, numbered, packed, stored
 
 FIRST_DIGIT = 64
 GROWTH = 16
@@ -78,7 +78,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def _verdicts(rows: DataFrame, text: Column, facts: DataFrame) -> DataFrame:
     """`facts`, which has a line for each of `rows`, with keep_id, group_size and kept."""
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(ROW).alias("row"))
-    members = equal_text_groups(rows, text).join(rows.select(ROW, "doc_id"), ROW)
+    members = equal_text_groups(rows, text).join(facts.select(ROW, "doc_id"), ROW)
     members = stored(members.select(ROW, "_group", first.alias("_first")), "radix")
     stays = members.groupBy("_group").agg(F.min("_first").alias("_stays"), F.count(F.lit(1)).alias("_size"))
     named = members.join(stays, "_group").select(ROW, "_stays", "_size")
@@ -92,6 +92,6 @@ def _verdicts(rows: DataFrame, text: Column, facts: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, with all their columns; needs doc_id and text."""
-    rows = numbered(docs)
-    verdicts = _verdicts(rows, normalised(F.col("text")), rows.select(ROW, "doc_id"))
-    return marked(rows, marks(verdicts.where("not kept")), keep=False).drop(ROW)
+    rows = numbered(packed(docs))
+    verdicts = _verdicts(rows, normalised(F.col("row.text")), rows.select(ROW, "row.doc_id"))
+    return marked(rows, marks(verdicts.where("not kept")), keep=False).select("row.*")

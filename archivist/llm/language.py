@@ -7,12 +7,12 @@ come from the dictionary and not from the text itself.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard as zstd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ PREDICTION = "lang string, score double, margin double, rejected boolean"
 
 def letters(text: str | None) -> str:
     """Lower-case words of letters only, with a space around each."""
-    return " " + " ".join(re.findall(r"[^\W\d_]+", (text or "").lower())) + " "
+    return " " + " ".join(regex.findall(r"\p{L}+", (text or "").lower())) + " "
 
 
 def learn_dictionaries(docs: DataFrame, samples: int = SAMPLES, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:

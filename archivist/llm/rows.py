@@ -22,6 +22,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """`df` with all its columns in the struct `row`, so that no name of theirs meets one used here."""
+    return df.select(F.struct("*").alias("row"))
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """The rows of `df`, stored, with a unique long in the column `_row`."""
     return stored(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")

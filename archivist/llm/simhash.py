@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from archivist.llm.rows import ROW, marked, marks, numbered, stored
+from archivist.llm.rows import ROW, marked, marks, numbered, packed, stored
 from archivist.operators.graph import connected_components
 
 TILE = 4096
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of `docs` without all but the first row of each group of near-duplicates; needs text."""
-    rows = numbered(docs)
-    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words, max_bits)
+    rows = numbered(packed(docs))
+    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "row.text"), shingle_words, max_bits)
     dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias(ROW))
-    return marked(rows, marks(dropped), keep=False).drop(ROW)
+    return marked(rows, marks(dropped), keep=False).select("row.*")

@@ -17,7 +17,9 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+#: Words kept in memory from text to text, and words encoded at once.
 MAX_WORDS = 400_000
+PART_WORDS = 50_000
 #: A word between two words of a batch, which keeps their identifiers apart.
 MARK = "\0"
 #: Control signs, and signs whose lower case or normal form may depend on their neighbours.
@@ -59,8 +61,6 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: Sequence[str]) -> None:
-        if len(self.words) + len(words) > MAX_WORDS:
-            self.words = {"": b""}
         plain = [w for w in words if not NOT_LATIN.search(w)]
         if any(s in w for s in self.special for w in plain if "<" in w):
             plain = [w for w in plain if not any(s in w for s in self.special)]
@@ -78,8 +78,10 @@ class WordTokenizer:
     def encode(self, text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
         new = [w for w in set(words) if w not in self.words]
-        if new:
-            self._learn(new)
-            if len(self.words) <= len(new) + 1:  # the memory was emptied
-                self._learn([w for w in set(words) if w not in self.words])
+        if new and len(self.words) + len(new) > MAX_WORDS:
+            # a text's own words stay until it is joined, however many they are
+            self.words = {"": b""}
+            new = list(set(words) - {""})
+        for at in range(0, len(new), PART_WORDS):
+            self._learn(new[at:at + PART_WORDS])
         return b"".join(map(self.words.__getitem__, words))

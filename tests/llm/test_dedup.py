@@ -46,6 +46,13 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
     assert sorted(r.doc_id for r in got.collect()) == [1, 3, 7, 8, 10, 11, 13, 20, 21, 23]
 
 
+def test_columns_with_the_names_that_dedup_uses(spark):
+    docs = spark.createDataFrame(ROWS, DOCS).selectExpr("*", "doc_id AS _row", "text AS _bits", "kept AS _bucket", "kept AS row", "doc_id AS leaks")
+    for kept in (without_exact_duplicates(docs), simhash.without_near_duplicates(docs)):
+        assert kept.columns == docs.columns
+        assert all(r._row == r.leaks == r.doc_id and r._bits == r.text and r._bucket == r.row == r.kept for r in kept.collect())
+
+
 def plain_fingerprint(text, width=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[k:k + width]) for k in range(max(1, len(words) - width + 1))] if words else []

@@ -22,7 +22,7 @@ def test_language(spark):
     rows = [(k, t, lang) for lang in WORDS for k, t in enumerate(texts(lang, 40, lang))] + [(99, None, "en"), (98, "text", None)]
     dictionaries = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert list(dictionaries) == ["de", "en", "fr"]
-    new = [(lang, t) for lang in WORDS for t in texts(lang, 10, lang + "new")] + [("und", None), ("und", ""), ("und", "12 + !")]
+    new = [(lang, t) for lang in WORDS for t in texts(lang, 10, lang + "new")] + [("und", None), ("und", ""), ("und", "12 + !"), ("und", "½ ²")]
     df = spark.createDataFrame(new + [("en", "that people " * 40_000)], "lang string, text string")
     got = df.select("lang", language.language(F.col("text"), dictionaries).alias("found")).collect()
     assert all(r.lang == r.found.lang and 0 <= r.found.score <= 1 for r in got)

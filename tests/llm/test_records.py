@@ -61,6 +61,15 @@ def test_word_tokenizer_equals_the_tokenizer():
         assert np.frombuffer(fast.encode(text), "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("words", [400_000, 1_000_000])
+def test_texts_of_very_many_words(words):
+    path = jobs.tokenizer_file()
+    fast, plain = WordTokenizer(path), Tokenizer.from_file(path)
+    fast.encode(" ".join(f"old{k}" for k in range(300_000)))
+    for text in (" ".join(f"w{k}" for k in range(words + 5)), "w1 new é"):
+        assert fast.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_places_every_token(spark):
     docs = spark.createDataFrame([(k, t, 5) for k, t in enumerate(ODD_TEXTS)] + [(None, "no id", 1)], "doc_id long, text string, length int")
     pieces = packing.token_pieces(docs, jobs.tokenizer_file(), 0, 64)
