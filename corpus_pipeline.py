@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivist.llm import jobs
-from archivist.llm.decontamination import with_leaks
+from archivist.llm.decontamination import leaks
 from archivist.llm.exact_dedup import without_exact_duplicates
 from archivist.llm.rows import stored
 from archivist.llm.simhash import without_near_duplicates
@@ -37,8 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, verbatim or edited."""
-    found = with_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return found.where(F.size("leaks") == 0).drop("leaks")
+    return docs.where(F.size(leaks(F.col("text"), spark.read.parquet(table_path(data_dir, "benchmark")))) == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
