@@ -256,6 +256,15 @@ def title_candidates(titled: DataFrame, manifest: DataFrame, profile: Profile =
     return ex.unionByName(pre).unionByName(tr).unionByName(fl)
 
 
+def evidence_candidates(items: DataFrame, manifest: DataFrame, ledger: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Best match per item by ID and by ledger, with the columns of `title_candidates`."""
+    by_id = match_by_id(items, manifest, profile).select(
+        *ITEM, F.lit(1).alias("tier"), F.col("rank").cast("long").alias("a"), F.lit(0).alias("b"), "file_name", F.lit("id").alias("status"))
+    by_ledger = match_by_ledger(items, ledger, manifest).select(
+        *ITEM, F.lit(2).alias("tier"), F.col("seq").alias("a"), F.lit(0).alias("b"), "file_name", F.lit("ledger").alias("status"))
+    return by_id.unionByName(by_ledger)
+
+
 def reconcile(items: DataFrame, manifest: DataFrame, ledger: DataFrame, titles_for,
               profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The full decision per item.

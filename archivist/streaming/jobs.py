@@ -35,7 +35,7 @@ def stream_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(base, table)[:-1] + "[t]", table)
 
 
-def _drain(query) -> None:
+def drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -63,7 +63,7 @@ def stream_capture_ingest(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_capture_ingest")
     src = stream_table(spark, base, "captures")
     for q in ingest_stream(spark, src, f"{out}/captures", f"{out}/quarantine", f"{out}/_checkpoints"):
-        _drain(q)
+        drain(q)
     return spark.read.schema(SCHEMAS["captures"]).parquet(f"{out}/captures").select(*cap_src.CAPTURE_COLUMNS)
 
 
@@ -98,7 +98,7 @@ def run_counters_stream(attempts: DataFrame, out: str, checkpoint: str):
 
 def stream_run_counters(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_run_counters")
-    _drain(run_counters_stream(stream_table(spark, base, "fetch_attempts"),
+    drain(run_counters_stream(stream_table(spark, base, "fetch_attempts"),
                                f"{out}/counters", f"{out}/_checkpoint"))
     return read_latest(spark, f"{out}/counters", ["run_id"], RUN_COUNTERS)
 
@@ -125,7 +125,7 @@ def stream_scroll_plateaus(spark: SparkSession, base: str) -> DataFrame:
     src = stream_table(spark, base, "scroll_polls")
     q = (src.writeStream.foreachBatch(plateau_batch(f"{out}/polls", f"{out}/plateaus"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _drain(q)
+    drain(q)
     return read_latest(spark, f"{out}/plateaus", ["crawl_id"], PLATEAUS)
 
 
@@ -152,7 +152,7 @@ def stream_reconcile_by_id_and_ledger(spark: SparkSession, base: str) -> DataFra
     src = stream_table(spark, base, "fetch_attempts")
     q = (src.writeStream.foreachBatch(reconcile_batch(base, f"{out}/decisions"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _drain(q)
+    drain(q)
     return read_latest(spark, f"{out}/decisions", ["account_id", "url"], DECISIONS)
 
 
@@ -180,7 +180,7 @@ def stream_reconcile_items(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_reconcile_items")
     q = (stream_table(spark, base, "fetch_attempts").writeStream.foreachBatch(full_reconcile_batch(base, f"{out}/decisions"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _drain(q)
+    drain(q)
     return latest_decisions(spark, f"{out}/decisions")
 
 
@@ -214,7 +214,7 @@ def update_ledger(spark: SparkSession, base: str, out: str) -> DataFrame:
     q = (stream_table(spark, base, "folder_snapshots").writeStream
          .foreachBatch(credits_batch(base, f"{out}/snapshots", f"{out}/credits"))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _drain(q)
+    drain(q)
     credits = read_latest(spark, f"{out}/credits", ["attempt_id"], CREDITS).where(F.col("file_name").isNotNull())
     old, added = f"{out}/ledger/part=old", f"{out}/ledger/part=added"
     ledger_src.write_ledger_table(batch_jobs.ledger_of(Tables(spark, base)), old)
@@ -240,5 +240,5 @@ def merge_listings_stream(source: DataFrame, store: str, checkpoint: str):
 def merge_archive_listings(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "merge_archive_listings")
     src = stream_table(spark, base, "archive_files")
-    _drain(merge_listings_stream(src, f"{out}/manifest", f"{out}/_checkpoint"))
+    drain(merge_listings_stream(src, f"{out}/manifest", f"{out}/_checkpoint"))
     return man_src.read_merged_manifest(spark, f"{out}/manifest").select(*man_src.MANIFEST_COLUMNS)

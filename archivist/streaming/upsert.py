@@ -38,10 +38,14 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], columns)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Per key, the row written by the highest batch."""
-    log = read_log(spark, path, schema)
+def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of `log` that the highest batch wrote, without its batch_id."""
     columns = [c for c in log.columns if c != "batch_id"]
     values = [c for c in columns if c not in keys]
     best = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("v"))
     return best.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current rows of the log at `path`."""
+    return latest(read_log(spark, path, schema), keys)

@@ -102,7 +102,7 @@ def test_streamed_reconciliation_equals_the_batch_job(spark, data_root, scratch)
     os.makedirs(source)
     for part in (1, 0):  # the second run starts from the checkpoint and finds older attempts
         pq.write_table(rows.take(list(range(part, rows.num_rows, 2))), f"{source}/{part}.parquet")
-        streams._drain(streams.read_stream(spark, source, "fetch_attempts").writeStream
+        streams.drain(streams.read_stream(spark, source, "fetch_attempts").writeStream
                        .foreachBatch(streams.full_reconcile_batch(scratch, log))
                        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
     want = jobs.reconcile_items(spark, base)

@@ -47,10 +47,10 @@ def test_run_counters_restart(spark, data_root, scratch):
     for f in files[:3]:
         shutil.copy(f"{full}/{f}", live)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    sj._drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts", max_files=1), out, ck))
+    sj.drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts", max_files=1), out, ck))
     for f in files[3:]:
         shutil.copy(f"{full}/{f}", live)
-    sj._drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts", max_files=1), out, ck))
+    sj.drain(sj.run_counters_stream(sj.read_stream(spark, live, "fetch_attempts", max_files=1), out, ck))
     got = read_latest(spark, out, ["run_id"], sj.RUN_COUNTERS)
     exp = reports.report_runs(read_table(spark, f"{data_root}/sf0.01", "fetch_attempts"))
     assert sorted(got.collect()) == sorted(exp.select(*got.columns).collect())
@@ -66,7 +66,7 @@ def test_capture_ingest_restart(spark, data_root, scratch):
         for f in batch:
             shutil.copy(f"{full}/{f}", live)
         for q in sj.ingest_stream(spark, sj.read_stream(spark, live, "captures", max_files=1), table, quar, ck):
-            sj._drain(q)
+            sj.drain(q)
     got = spark.read.parquet(table).select(*cap_src.CAPTURE_COLUMNS)
     acc, rej = cap_src.split_captures(read_table(spark, f"{data_root}/sf0.01", "captures"))
     assert got.count() == acc.count()
@@ -81,7 +81,7 @@ def test_plateaus_and_reconcile_any_split(spark, data_root, scratch):
     q = (sj.read_stream(spark, polls, "scroll_polls", max_files=1).writeStream
          .foreachBatch(sj.plateau_batch(f"{out}/polls", f"{out}/res"))
          .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
-    sj._drain(q)
+    sj.drain(q)
     got = read_latest(spark, f"{out}/res", ["crawl_id"], sj.PLATEAUS)
     exp = crawl.detect_scroll_plateau(read_table(spark, base, "scroll_polls"))
     assert sorted(got.collect()) == sorted(exp.collect())
@@ -91,7 +91,7 @@ def test_plateaus_and_reconcile_any_split(spark, data_root, scratch):
     q = (sj.read_stream(spark, att, "fetch_attempts", max_files=1).writeStream
          .foreachBatch(sj.reconcile_batch(base, f"{out}/dec"))
          .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
-    sj._drain(q)
+    sj.drain(q)
     got = read_latest(spark, f"{out}/dec", ["account_id", "url"], sj.DECISIONS)
     exp = matching.reconcile_by_id_and_ledger(
         read_table(spark, base, "fetch_attempts").select("account_id", "url"),
@@ -106,7 +106,7 @@ def test_merge_listings_any_split_and_remerge(spark, data_root, scratch):
     os.makedirs(folder)
     split_files(f"{base}/archive_files.parquet", folder, 5, 11)
     store = f"{scratch}/store"
-    sj._drain(sj.merge_listings_stream(sj.read_stream(spark, folder, "archive_files", max_files=1), store, f"{scratch}/ck"))
+    sj.drain(sj.merge_listings_stream(sj.read_stream(spark, folder, "archive_files", max_files=1), store, f"{scratch}/ck"))
     cols = man_src.MANIFEST_COLUMNS
     first = sorted(man_src.read_merged_manifest(spark, store).select(cols).collect())
     again = spark.read.schema(SCHEMAS["archive_files"]).parquet(f"{folder}/part-002.parquet")
