@@ -15,6 +15,8 @@ fans out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from archivist.functions.folding import folded
 from archivist.profile import DEFAULT_PROFILE, Profile
 
 ITEM = ["account_id", "url"]
+TITLE_RULES = ("exact", "prefix", "truncated", "flexible")
+#: Half the width of a 95% interval, in standard deviations.
+Z = 1.96
 TIERS = ("id", "ledger", "exact", "prefix", "truncated", "flexible")
 
 
@@ -358,3 +363,30 @@ def all_match_pairs(items: DataFrame, titled: DataFrame, manifest: DataFrame, le
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rule_reliability(matches: DataFrame, proven: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """How often each rule picks another item's file, as far as other evidence can tell.
+
+    `matches` are (account_id, url, file_name, rule), `proven` pairs of items
+    and their own files (account_id, url, file_name). A match is right if its
+    pair is proven, wrong if its file is proven for other items only, and not
+    judged otherwise. One row for each of `rules`: n_right, n_wrong,
+    error_rate, and its 95% Wilson score interval from low to high; the last
+    three are null if no match was judged.
+    """
+    pair = [*ITEM, "file_name"]
+    own = proven.select(*pair).distinct().withColumn("own", F.lit(True))
+    owned = proven.select("account_id", "file_name").distinct().withColumn("owned", F.lit(True))
+    judged = matches.join(own, pair, "left").join(owned, ["account_id", "file_name"], "left").groupBy("rule").agg(
+        F.count_if("own").alias("n_right"), F.count_if(F.col("owned") & F.col("own").isNull()).alias("n_wrong"))
+    named = matches.sparkSession.createDataFrame([(r,) for r in rules], "rule string").join(judged, "rule", "left").fillna(0)
+    right, wrong, z2 = F.col("n_right"), F.col("n_wrong"), Z * Z
+    n = F.nullif(right + wrong, F.lit(0)).cast("double")
+    rate = wrong / n
+    middle, spread = rate + z2 / (2 * n), Z * F.sqrt(rate * (1 - rate) / n + z2 / (4 * n * n))
+    low, high = (middle - spread) / (1 + z2 / n), (middle + spread) / (1 + z2 / n)
+    return named.select(
+        "rule", "n_right", "n_wrong", rate.alias("error_rate"),
+        F.when(n.isNotNull() & (wrong == 0), F.lit(0.0)).otherwise(low).alias("low"),
+        F.when(n.isNotNull() & (right == 0), F.lit(1.0)).otherwise(high).alias("high"))

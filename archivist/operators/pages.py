@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from archivist.functions.columns import contains_any, is_valid_title
 from archivist.functions.html_tree import build_tree, collapse, resolve_url
+from archivist.operators.urls import invalid_reason, is_candidate
 from archivist.profile import DEFAULT_PROFILE, Profile
 
 import archivist
@@ -307,6 +308,20 @@ def _any(rules: Sequence[Column]) -> Column:
     return out
 
 
+def _not_found() -> dict[str, Column]:
+    return {"not_found": F.lower("html").contains("not found")}
+
+
+def _signal_parts() -> list[Column]:
+    """Aggregates of a page's elements that tell whether it is an error page, lists items or shows a session."""
+    return [
+        F.bool_or(_any(probe_rules())).alias("has_items"),
+        F.bool_or(_any(signed_in_rules())).alias("page_mark"),
+        F.min(F.when(tag_is("title"), F.struct("pos", "text"))).alias("title_el"),
+        F.bool_or("not_found").alias("not_found"),
+    ]
+
+
 def page_signals(pages: DataFrame) -> DataFrame:
     """Everything the listing and session jobs need from a page, in one parse and one aggregation.
 
@@ -316,12 +331,9 @@ def page_signals(pages: DataFrame) -> DataFrame:
     element) and not_found (the raw source says "not found", any case).
     """
     login = login_wall_rules()
-    elements = page_elements(pages, text_tags=("title",), flags={"not_found": F.lower("html").contains("not found")})
+    elements = page_elements(pages, text_tags=("title",), flags=_not_found())
     agg = elements.groupBy("capture_id").agg(
-        F.bool_or(_any(probe_rules())).alias("has_items"),
-        F.bool_or(_any(signed_in_rules())).alias("page_mark"),
-        F.min(F.when(tag_is("title"), F.struct("pos", "text"))).alias("title_el"),
-        F.bool_or("not_found").alias("not_found"),
+        *_signal_parts(),
         *[F.min(F.when(r, F.col("pos"))).alias(f"l{i}") for i, r in enumerate(login, start=1)],
     )
     first_login = F.coalesce(*[
@@ -389,15 +401,18 @@ def find_download_controls(elements: DataFrame) -> DataFrame:
     )
 
 
-def page_census(elements: DataFrame) -> DataFrame:
-    """Per page with html: anchors with an href, those resolving to an item path, and images."""
+def _census_parts() -> list[Column]:
     is_link = tag_is("a") & has_attr("href")
-    counts = elements.groupBy("capture_id").agg(
+    return [
         F.count_if(is_link).alias("n_links"),
         F.count_if(is_link & F.coalesce(F.col("href").contains("/video/"), F.lit(False))).alias("n_item_links"),
         F.count_if(tag_is("img")).alias("n_images"),
-    )
-    return counts
+    ]
+
+
+def page_census(elements: DataFrame) -> DataFrame:
+    """Per page with html: anchors with an href, those resolving to an item path, and images."""
+    return elements.groupBy("capture_id").agg(*_census_parts())
 
 
 def page_overview(elements: DataFrame, n: int = 10) -> DataFrame:
@@ -429,30 +444,22 @@ def _direct_title_rules() -> list[Column]:
     ]
 
 
-def extract_page_title(elements: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Per page with html, the first text offered by the fourteen title rules that is a valid title.
-
-    Rules 1-9 test each element alone. Rules 10-14 look around each span
-    whose first text node says "Download": headings below the span's
-    grandparent, then descendants of the siblings before and after the span's
-    parent. With preorder positions and subtree ends those are range tests.
-    One aggregation per page keeps the first element of each direct rule and
-    the page's few spans and candidate elements; the relative rules are then
-    evaluated on those arrays, so no join is needed.
-    """
-    direct = _direct_title_rules()
+def _title_parts() -> list[Column]:
+    """Aggregates that `_offered_title` reads: first elements of direct rules, and what stands near download spans."""
     long_text = F.coalesce(F.length("first_text") > 3, F.lit(False))
     is_span = tag_is("span") & text_has("Download") & (F.size("ancestors") >= 2)
-    per_page = elements.groupBy("capture_id").agg(
-        *[F.min(F.when(r, F.struct("pos", "text"))).alias(f"t{i}") for i, r in enumerate(direct, start=1)],
+    return [
+        *[F.min(F.when(r, F.struct("pos", "text"))).alias(f"t{i}") for i, r in enumerate(_direct_title_rules(), start=1)],
         F.collect_list(F.when(is_span, F.struct(
             F.element_at("ancestors", -1).alias("par"), F.element_at("ancestors", -2).alias("gp")
         ))).alias("spans"),
         F.collect_list(F.when(tag_is("h1", "h2", "h3") | long_text, F.struct(
             "pos", "depth", "tag", "text", long_text.alias("long_text")
         ))).alias("cands"),
-    )
+    ]
 
+
+def _offered_title(profile: Profile) -> Column:
     def first_near(cond) -> Column:
         hits = F.filter("cands", lambda c: F.exists("spans", lambda s: cond(c, s)))
         return F.array_min(hits)["text"]
@@ -468,12 +475,50 @@ def extract_page_title(elements: DataFrame, profile: Profile = DEFAULT_PROFILE)
         return ((c["pos"] > s["par"]["end_pos"]) & (c["pos"] <= s["gp"]["end_pos"])
                 & (c["depth"] > s["par"]["depth"]) & c["long_text"])
 
-    offered = [F.col(f"t{i}.text") for i in range(1, len(direct) + 1)] + [
+    offered = [F.col(f"t{i}.text") for i in range(1, len(_direct_title_rules()) + 1)] + [
         first_near(lambda c, s: below_gp(c, s) & (c["tag"] == "h1")),
         first_near(lambda c, s: below_gp(c, s) & (c["tag"] == "h2")),
         first_near(lambda c, s: below_gp(c, s) & (c["tag"] == "h3")),
         first_near(before),
         first_near(after),
     ]
-    title = F.get(F.filter(F.array(*offered), lambda t: is_valid_title(t, profile)), 0)
-    return per_page.select("capture_id", title.alias("title"))
+    return F.get(F.filter(F.array(*offered), lambda t: is_valid_title(t, profile)), 0)
+
+
+def extract_page_title(elements: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per page with html, the first text offered by the fourteen title rules that is a valid title.
+
+    Rules 1-9 test each element alone. Rules 10-14 look around each span
+    whose first text node says "Download": headings below the span's
+    grandparent, then descendants of the siblings before and after the span's
+    parent. With preorder positions and subtree ends those are range tests.
+    One aggregation per page keeps the first element of each direct rule and
+    the page's few spans and candidate elements; the relative rules are then
+    evaluated on those arrays, so no join is needed.
+    """
+    return elements.groupBy("capture_id").agg(*_title_parts()).select("capture_id", _offered_title(profile).alias("title"))
+
+
+def page_facts(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per page with everything that reports ask of it, from one parse and one aggregation.
+
+    `pages` needs capture_id (each once), url and html. Columns: title,
+    is_error, has_items, signed_in, login_wall, has_download, n_links,
+    n_item_links, n_images, n_items (different valid item URLs). Without html
+    all are null but signed_in, which the URL can still tell.
+    """
+    elements = page_elements(pages, flags=_not_found())
+    link, href = tag_is("a") & _any(link_rules()), F.col("href")
+    valid = link & is_candidate(href, profile) & invalid_reason(href, profile).isNull()
+    parsed = elements.groupBy("capture_id").agg(
+        *_title_parts(), *_signal_parts(), *_census_parts(),
+        F.bool_or(_any(login_wall_rules())).alias("login_wall"), F.bool_or(_any(primary_control_rules())).alias("has_download"),
+        F.size(F.collect_set(F.when(valid, href))).cast("long").alias("n_items"),
+    ).withColumn("page_title", F.col("title_el.text"))
+    found = parsed.select(
+        "capture_id", _offered_title(profile).alias("title"), is_error_col().alias("is_error"), "has_items", "page_mark", "login_wall", "has_download",
+        "n_links", "n_item_links", "n_images", "n_items")
+    signed_in = F.coalesce("page_mark", F.lit(False)) | contains_any(F.col("url"), profile.signed_in_urls)
+    return pages.select("capture_id", "url").join(found, "capture_id", "left").select(
+        "capture_id", "title", "is_error", "has_items", signed_in.alias("signed_in"), "login_wall", "has_download",
+        "n_links", "n_item_links", "n_images", "n_items")

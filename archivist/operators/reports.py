@@ -34,6 +34,31 @@ def _outcome_counts():
     ]
 
 
+def items_of_interrupted_runs(attempts: DataFrame, listed: DataFrame) -> DataFrame:
+    """What each run that stopped early had to store: its attempted items and those of the listing it started from.
+
+    `listed` are (capture_id, account_id, captured_at, url, seq), the items of
+    all listings; a run starts from the latest one before its first attempt.
+    Returns run_id, account_id, url, attempt_id (the item's first in the run,
+    if any), seq (place on the listing) and reason: how the last attempt ended
+    (unfinished, failed, or unproven if it reported success), or unreached.
+    """
+    run, a = ["run_id", "account_id"], unique_attempts(attempts)
+    open_runs = a.groupBy(*run).agg(F.bool_or(F.col("ok").isNull()).alias("open"), F.min_by("started_at", "attempt_id").alias("at")).where("open").drop("open")
+    looks = listed.select("account_id", F.col("captured_at").alias("at"), "capture_id").distinct()
+    timeline = open_runs.unionByName(looks, allowMissingColumns=True)
+    so_far = Window.partitionBy("account_id").orderBy("at", F.col("run_id").isNotNull(), "capture_id").rowsBetween(Window.unboundedPreceding, 0)
+    started = timeline.withColumn("listing", F.last("capture_id", ignorenulls=True).over(so_far)).where("run_id is not null")
+    shown = started.select(*run, F.col("listing").alias("capture_id")).join(listed.select("capture_id", "url", "seq"), "capture_id").drop("capture_id")
+    tried = a.join(open_runs.select(*run), run, "left_semi").groupBy(*run, "url").agg(
+        F.min("attempt_id").alias("attempt_id"), F.max(F.struct("attempt_id", "ok"))["ok"].alias("ok"))
+    reason = (
+        F.when(F.col("attempt_id").isNull(), F.lit("unreached")).when(F.col("ok").isNull(), F.lit("unfinished"))
+        .when(F.col("ok"), F.lit("unproven")).otherwise(F.lit("failed"))
+    )
+    return tried.join(shown, [*run, "url"], "full").select(*run, "url", "attempt_id", "seq", reason.alias("reason"))
+
+
 def run_audit(attempts: DataFrame) -> DataFrame:
     """Per attempt: its run, account, URL, start time and outcome."""
     return with_outcome(unique_attempts(attempts)).select(

@@ -174,9 +174,7 @@ def validate_item_urls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def url_funnel(spark: SparkSession, base: str) -> DataFrame:
-    links = extract_links(spark, base)
-    uniq = urls.dedupe_links(urls.filter_candidate_links(links))
-    return urls.url_funnel(links, uniq, urls.validate_item_urls(uniq))
+    return urls.url_funnel(extract_links(spark, base))
 
 
 def preview_urls(spark: SparkSession, base: str) -> DataFrame:
@@ -201,27 +199,33 @@ def detect_scroll_plateau(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_outcomes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    sig = _signals(t)
+    # three branches read the signals; storing them keeps each page from being parsed three times
+    ensure_checkpoint_dir(spark)
+    sig = _signals(t).checkpoint(eager=True)
     chosen = crawl.choose_listing(t.captures, sig, urls.classify_listing_urls(t.captures, t.accounts))
     return crawl.crawl_outcomes(t.captures, pages.flag_signed_in(sig, t.captures), sig, chosen,
                                 crawl.detect_scroll_plateau(t.scroll_polls))
 
 
-def discover_items(spark: SparkSession, base: str) -> DataFrame:
-    """Per crawl: the chosen listing's valid item URLs in discovery order, numbered with the total."""
-    t = Tables(spark, base)
+def listed_items(t: Tables) -> DataFrame:
+    """The valid item URLs that the chosen listings show: capture_id, crawl_id, account_id, captured_at, url, seq."""
     caps = t.captures
     chosen = crawl.choose_listing(caps, _signals(t), urls.classify_listing_urls(caps, t.accounts))
     listing_pages = caps.join(chosen.select("capture_id"), "capture_id", "left_semi")
     uniq = urls.dedupe_links(urls.filter_candidate_links(_links(listing_pages)))
     valid = urls.validate_item_urls(uniq).where(F.col("valid"))
-    meta = caps.select("capture_id", "crawl_id", "account_id")
+    return valid.join(caps.select("capture_id", "crawl_id", "account_id", "captured_at"), "capture_id").select(
+        "capture_id", "crawl_id", "account_id", "captured_at", F.col("href").alias("url"), "seq")
+
+
+def discover_items(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl: the chosen listing's valid item URLs in discovery order, numbered with the total."""
     w = Window.partitionBy("capture_id").orderBy("seq")
-    return valid.join(meta, "capture_id").select(
+    return listed_items(Tables(spark, base)).select(
         "crawl_id", "account_id", "capture_id",
         F.row_number().over(w).cast("long").alias("idx"),
         F.count(F.lit(1)).over(Window.partitionBy("capture_id")).alias("total"),
-        F.col("href").alias("url"), item_id(F.col("href")).alias("item_id"),
+        "url", item_id(F.col("url")).alias("item_id"),
     )
 
 
@@ -376,6 +380,28 @@ def plan_backup_runs(spark: SparkSession, base: str) -> DataFrame:
         "crawl_id", "account_id", "idx", "total", "url", "status", "matched_file", (~F.col("matched")).alias("fetch"))
 
 
+def resume_interrupted_runs(spark: SparkSession, base: str) -> DataFrame:
+    """For each run that stopped early, the items that the archive still lacks, in the order to go on with."""
+    t = Tables(spark, base)
+    ensure_checkpoint_dir(spark)
+    listed = listed_items(t).checkpoint(eager=True)
+    todo = reports.items_of_interrupted_runs(t.fetch_attempts, listed).checkpoint(eager=True)
+    decided = reconciled(t, todo.select(*ITEM, F.lit(0).cast("long").alias("first_attempt_id")).distinct())
+    lacking = todo.join(decided.where(~F.col("matched")).select(*ITEM), ITEM)
+    order = Window.partitionBy("run_id", "account_id").orderBy(F.col("attempt_id").asc_nulls_last(), "seq")
+    return lacking.select("run_id", "account_id", F.row_number().over(order).cast("long").alias("idx"), "url", "reason")
+
+
+def measure_title_rules(spark: SparkSession, base: str) -> DataFrame:
+    """How often each title rule picks another item's file, judged by item IDs and the ledger."""
+    t = Tables(spark, base)
+    items, manifest = t.fetch_attempts.select(*ITEM).distinct(), _stored_manifest(t)
+    pairs = matching.all_match_pairs(items, titles_for(t)(items), manifest, ledger_of(t), P)
+    by_title = pairs.where(F.col("tier").isin(*matching.TITLE_RULES)).withColumnRenamed("tier", "rule")
+    proven = matching.match_by_id(items, manifest, P).select(*ITEM, "file_name").unionByName(ledger_of(t).select(*ITEM, "file_name"))
+    return matching.rule_reliability(by_title, proven, matching.TITLE_RULES)
+
+
 def backup_status_by_account(spark: SparkSession, base: str) -> DataFrame:
     """Per account and status of the full reconciliation: item count and share of the account."""
     dec = reconcile_items(spark, base)
@@ -393,8 +419,7 @@ def build_fetch_worklist(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _decided_at_attempts(t: Tables, attempts: DataFrame) -> DataFrame:
-    titled = titles_for(t)(attempts.select(*ITEM))
+def _decided_at_attempts(t: Tables, attempts: DataFrame, titled: DataFrame) -> DataFrame:
     return matching.decisions_at_attempts(attempts, titled, _stored_manifest(t), ledger_of(t), P)
 
 
@@ -402,7 +427,7 @@ def skip_decision_disagreements(spark: SparkSession, base: str) -> DataFrame:
     """Attempts whose recorded skip flag contradicts what the archive held when they started."""
     t = Tables(spark, base)
     a = reports.unique_attempts(t.fetch_attempts)
-    x = a.join(_decided_at_attempts(t, a), "attempt_id")
+    x = a.join(_decided_at_attempts(t, a, titles_for(t)(a.select(*ITEM))), "attempt_id")
     kind = (F.when(F.col("already") & ~F.col("matched"), F.lit("skipped_without_evidence"))
             .when(~F.col("already") & F.col("matched"), F.lit("fetched_though_stored")))
     return x.where(kind.isNotNull()).select(
@@ -428,7 +453,8 @@ def serial_run_replay(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     ensure_checkpoint_dir(spark)
     attempts = reports.unique_attempts(t.fetch_attempts).select("attempt_id", "run_id", "account_id", "url", "started_at", "already")
-    decided = _decided_at_attempts(t, attempts).select("attempt_id", F.col("status").alias("archive_status"), "matched")
+    titled = titles_for(t)(attempts.select(*ITEM))
+    decided = _decided_at_attempts(t, attempts, titled).select("attempt_id", F.col("status").alias("archive_status"), "matched")
     credit = downloads.new_files(t.folder_snapshots).groupBy("attempt_id").agg(F.min("file_name").alias("file_name"))
     fetched = credit.join(attempts, "attempt_id").select(
         F.col("run_id").alias("account_id"), "file_name", file_stem(F.col("file_name")).alias("stem"),
@@ -436,7 +462,7 @@ def serial_run_replay(spark: SparkSession, base: str) -> DataFrame:
         F.col("attempt_id").alias("order_key"), "url",
     ).checkpoint(eager=True)
     run_items = attempts.select(F.col("run_id").alias("account_id"), "url").distinct()
-    titles = titles_for(t)(attempts.select(*ITEM)).join(
+    titles = titled.join(
         attempts.select("account_id", "url", "run_id"), ITEM).select(
         F.col("run_id").alias("account_id"), "url", "title").distinct()
     firsts = [
@@ -542,6 +568,13 @@ def rebuild_ledger(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(ledger_src.LEDGER_SCHEMA).parquet(out).select("account_id", "seq", "url", "file_name")
 
 
+def write_ledger_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write each account's rebuilt ledger as the backup tool's own text file; returns the lines read back."""
+    out = run_dir(spark, "ledger_files")
+    ledger_src.write_ledger_texts(rebuild_ledger(spark, base), f"{out}/ledgers", f"{out}/rejected")
+    return ledger_src.read_ledger_texts(spark, f"{out}/ledgers").withColumnRenamed("seq", "line_no")
+
+
 def write_run_audit(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "run_audit")
     audit = reports.run_audit(Tables(spark, base).fetch_attempts)

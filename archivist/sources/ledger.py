@@ -7,11 +7,18 @@ are not entries. Line order is kept as `seq`, since the earliest entry wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from archivist.functions.columns import py_strip
+from archivist.sources.files import new_file
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()),
@@ -40,33 +47,67 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_ledger_text(spark: SparkSession, path: str, account_id: int) -> DataFrame:
-    """Read one account's ledger text file; a missing file is an empty ledger.
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all text files at `path`, numbered from 1 in each: path, line_no, line.
 
-    Any other read failure is raised, so that a broken ledger never looks
-    like "nothing stored". Line order comes from the file position of each
-    split and the row order inside it.
+    Large files are read in splits. The rows of a split are in order, and the
+    splits' line counts give each its place in the file. Lines end at a line
+    feed, a carriage return or both. A missing path has no lines; any other
+    failure is raised. Needs a checkpoint folder.
     """
     try:
         raw = spark.read.text(path)
-        raw.schema  # resolves the path now, so a missing file is caught here
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        raise
-    ordered = raw.select(
-        "value",
-        F.col("_metadata.file_path").alias("fp"),
-        F.col("_metadata.file_block_start").alias("blk"),
-        F.monotonically_increasing_id().alias("rid"),
-    )
-    w = Window.partitionBy("fp").orderBy("blk", "rid")
-    lines = ordered.select(
-        F.lit(account_id).cast("long").alias("account_id"),
-        F.row_number().over(w).cast("long").alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return parse_ledger_lines(lines)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, line_no long, line string")
+    split = ["path", "block"]
+    rows = raw.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                      F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")).checkpoint(eager=True)
+    splits = rows.groupBy(*split).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("block")) - F.col("n")
+    return rows.join(splits.withColumn("before", before), split).select(
+        "path", (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "line")
+
+
+def read_ledger_text(spark: SparkSession, path: str, account_id: int) -> DataFrame:
+    """The entries of one account's ledger text file; a missing file is an empty ledger."""
+    return parse_ledger_lines(numbered_lines(spark, path).select(F.lit(account_id).cast("long").alias("account_id"), "line_no", "line"))
+
+
+def read_ledger_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of all accounts' ledger files in `folder`, as `write_ledger_texts` names them, in one read."""
+    account = F.regexp_extract("path", r"([^/]*)\.txt$", 1).cast("long")
+    return parse_ledger_lines(numbered_lines(spark, folder).select(account.alias("account_id"), "line_no", "line"))
+
+
+def fits_a_line(url: Column, file_name: Column) -> Column:
+    """Whether a ledger line gives back this entry: no line break, no pipe in the URL, no white space at the ends."""
+    line = F.concat(url, F.lit("|"), file_name)
+    return ~url.contains("|") & ~F.regexp_like(line, F.lit(r"[\r\n]")) & (py_strip(line) == line)
+
+
+def write_ledger_texts(entries: DataFrame, folder: str, rejected: str) -> None:
+    """Write each account's ledger as the text file `<account_id>.txt` that the backup tool reads.
+
+    Lines go in the order of `seq`. Entries that no line can hold are stored as
+    a table at `rejected`. One task writes an account's file, as a stream.
+    """
+    marked = entries.withColumn("fits", fits_a_line(F.col("url"), F.col("file_name")))
+    marked.where("not fits").drop("fits").write.mode("overwrite").parquet(rejected)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for account, lines in groupby(rows, key=itemgetter(0)):
+            with new_file(folder, f"{account}.txt") as out:
+                for _, line in lines:
+                    if line is not None:
+                        out.write(line.encode() + b"\n")
+            yield pa.RecordBatch.from_pydict({"account_id": [account]}, schema=pa.schema([("account_id", pa.int64())]))
+
+    line = F.when(F.col("fits"), F.concat("url", F.lit("|"), "file_name")).alias("line")
+    ordered = marked.select("account_id", "seq", line).repartition("account_id").sortWithinPartitions("account_id", "seq")
+    ordered.select("account_id", "line").mapInArrow(write, "account_id long").write.format("noop").mode("overwrite").save()
 
 
 def write_ledger_table(entries: DataFrame, path: str) -> None:

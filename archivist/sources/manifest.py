@@ -9,6 +9,7 @@ incremental merge below gives the same table whatever the batch split.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,19 +56,22 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
 
 # Incremental upsert -----------------------------------------------------
 
-def read_merged_manifest(spark: SparkSession, store: str) -> DataFrame:
-    """The current manifest of an incremental store: the winning row per name over all merges."""
-    rows = spark.read.parquet(store).select(*_KEY, "modified_at", "size_bytes")
-    return _derive(_latest_per_name(rows))
+_STORED = "account_id long, file_name string, modified_at timestamp_ntz, size_bytes long, merge_id long"
 
 
-def _store_exists(spark: SparkSession, store: str) -> bool:
+def _stored(spark: SparkSession, store: str) -> DataFrame:
+    """All rows that merges have stored; none before the first one, or if no merge brought a file."""
     try:
-        return len(spark.read.parquet(store).columns) > 0
-    except Exception as exc:  # a missing store reads as empty
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
+        return spark.read.schema(_STORED).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _STORED)
+
+
+def read_merged_manifest(spark: SparkSession, store: str) -> DataFrame:
+    """The current manifest of an incremental store: the winning row per name over all merges."""
+    return _derive(_latest_per_name(_stored(spark, store).select(*_KEY, "modified_at", "size_bytes")))
 
 
 def merge_listing(spark: SparkSession, batch: DataFrame, store: str, batch_id: int) -> None:
@@ -78,20 +82,13 @@ def merge_listing(spark: SparkSession, batch: DataFrame, store: str, batch_id: i
     that is merged again, or replayed after a failure, changes nothing.
     """
     incoming = _latest_per_name(regular_files(batch).select(*_KEY, "modified_at", "size_bytes"))
-    if _store_exists(spark, store):
-        stored = (
-            spark.read.parquet(store)
-            .where(F.col("merge_id") != batch_id)
-            .select(*_KEY, "modified_at", "size_bytes")
-        )
-        current = _latest_per_name(stored).select(
-            *_KEY, F.struct("modified_at", "size_bytes").alias("cur")
-        )
-        incoming = (
-            incoming.join(current, _KEY, "left")
-            .where(F.col("cur").isNull() | (F.struct("modified_at", "size_bytes") > F.col("cur")))
-            .drop("cur")
-        )
+    earlier = _stored(spark, store).where(F.col("merge_id") != batch_id)
+    current = _latest_per_name(earlier).select(*_KEY, F.struct("modified_at", "size_bytes").alias("cur"))
+    incoming = (
+        incoming.join(current, _KEY, "left")
+        .where(F.col("cur").isNull() | (F.struct("modified_at", "size_bytes") > F.col("cur")))
+        .drop("cur")
+    )
     (
         incoming.withColumn("merge_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

@@ -11,11 +11,16 @@ final table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from archivist.operators import crawl, downloads, matching, reports
+from archivist.operators import downloads, matching, reports
 from archivist.plans import jobs as batch_jobs
+from archivist.profile import DEFAULT_PROFILE
 from archivist.sources import captures as cap_src
 from archivist.sources import ledger as ledger_src
 from archivist.sources import manifest as man_src
@@ -105,27 +110,40 @@ def stream_run_counters(spark: SparkSession, base: str) -> DataFrame:
 
 # Scroll plateaus ---------------------------------------------------------------------------
 
-POLLS = "crawl_id long, poll_seq int, height long, polled_at timestamp_ntz"
 PLATEAUS = "crawl_id long, stop_seq int"
 
 
-def plateau_batch(polls_store: str, out: str):
-    """foreachBatch body: keep the batch's polls, then recompute the crawls it touched."""
-    def run(batch: DataFrame, bid: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch.select("crawl_id", "poll_seq", "height", "polled_at"), polls_store, bid)
-        touched = batch.select("crawl_id").distinct()
-        seen = read_log(spark, polls_store, POLLS).join(touched, "crawl_id", "left_semi").drop("batch_id")
-        write_batch(crawl.detect_scroll_plateau(seen), out, bid)
-    return run
+def follow_polls(crawl: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a crawl's new readings to those in its state, and give the poll where its height has settled.
+
+    Late readings can break a run of equal ones, so the state keeps all
+    readings of the crawl: 12 bytes each.
+    """
+    heights = dict(zip(*state.get)) if state.exists else {}
+    for batch in batches:
+        heights |= zip(batch["poll_seq"].tolist(), batch["height"].tolist())
+    order = sorted(heights)
+    state.update((order, [heights[k] for k in order]))
+    stop, unchanged = None, 0
+    for last, now in zip(order, order[1:]):
+        unchanged = unchanged + 1 if heights[now] == heights[last] else 0
+        if unchanged == DEFAULT_PROFILE.patience:
+            stop = now
+            break
+    yield pd.DataFrame({"crawl_id": [crawl[0]], "stop_seq": pd.array([stop], "Int32")})
+
+
+def plateaus_stream(polls: DataFrame, out: str, checkpoint: str):
+    """Start the job that keeps each crawl's plateau up to date. A batch reads only its own polls and their crawls' states."""
+    found = polls.select("crawl_id", "poll_seq", "height").groupBy("crawl_id").applyInPandasWithState(
+        follow_polls, PLATEAUS, "seqs array<int>, heights array<long>", "update", "NoTimeout")
+    return (found.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out, bid))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def stream_scroll_plateaus(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "stream_scroll_plateaus")
-    src = stream_table(spark, base, "scroll_polls")
-    q = (src.writeStream.foreachBatch(plateau_batch(f"{out}/polls", f"{out}/plateaus"))
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    drain(q)
+    drain(plateaus_stream(stream_table(spark, base, "scroll_polls"), f"{out}/plateaus", f"{out}/_checkpoint"))
     return read_latest(spark, f"{out}/plateaus", ["crawl_id"], PLATEAUS)
 
 
@@ -141,7 +159,7 @@ def reconcile_batch(base: str, out: str):
     def run(batch: DataFrame, bid: int) -> None:
         t = Tables(batch.sparkSession, base)
         manifest = man_src.load_archive_manifest(t.archive_files)
-        ledger = ledger_src.parse_ledger_lines(t.ledger_lines)
+        ledger = batch_jobs.ledger_of(t)
         decided = matching.reconcile_by_id_and_ledger(batch.select("account_id", "url"), manifest, ledger)
         write_batch(decided, out, bid)
     return run

@@ -6,10 +6,11 @@ import unicodedata
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from archivist.operators import matching
 from archivist.sources.catalog import read_catalog, write_catalog
-from archivist.sources.folders import folder_manifest
+from archivist.sources.folders import folder_manifest, list_folders
 from archivist.sources.manifest import load_archive_manifest
 
 NAMES = ["a.mp4", ".hidden.mov", "_draft.mp4", "100% [new] *.mkv", "a|b:c.webm", "caf\u00e9.mp4", "cafe\u0301.mp4", " outer .avi", "no extension"]
@@ -30,6 +31,16 @@ def test_folders_give_their_regular_files(spark, scratch):
     assert {r.file_name for r in found if r.hidden} == {".hidden.mov"}
 
 
+def test_a_folder_takes_several_tasks_and_other_stores_are_an_error(spark, scratch):
+    for k in range(200):
+        with open(f"{scratch}/{k}.mp4", "wb"):
+            pass
+    listed = list_folders(spark.createDataFrame([(1, scratch)], "account_id long, path string"))
+    assert listed.select(F.spark_partition_id()).distinct().count() > 1 and listed.count() == 200
+    with pytest.raises(Exception, match="s3:"):
+        list_folders(spark.createDataFrame([(1, "s3://bucket/folder")], "account_id long, path string")).count()
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Prague"])
 def test_catalog_gives_back_what_was_written(spark, scratch, zone):
     rng = random.Random(5)

@@ -78,10 +78,7 @@ def test_plateaus_and_reconcile_any_split(spark, data_root, scratch):
     base = f"{data_root}/sf0.01"
     polls = staged(data_root, scratch, "scroll_polls", parts=7, seed=5)
     out = f"{scratch}/p"
-    q = (sj.read_stream(spark, polls, "scroll_polls", max_files=1).writeStream
-         .foreachBatch(sj.plateau_batch(f"{out}/polls", f"{out}/res"))
-         .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
-    sj.drain(q)
+    sj.drain(sj.plateaus_stream(sj.read_stream(spark, polls, "scroll_polls", max_files=1), f"{out}/res", f"{out}/ck"))
     got = read_latest(spark, f"{out}/res", ["crawl_id"], sj.PLATEAUS)
     exp = crawl.detect_scroll_plateau(read_table(spark, base, "scroll_polls"))
     assert sorted(got.collect()) == sorted(exp.collect())
@@ -157,9 +154,18 @@ def test_ledger_updates_survive_a_stop_at_any_write(spark, data_root, scratch, m
     assert len(want) > 0 and spark.read.parquet(f"{scratch}/out/ledger").where("part = 'added'").count() == len(want)
 
 
+def test_jobs_without_a_ledger_or_files(spark, data_root, scratch):
+    os.symlink(f"{data_root}/odd/fetch_attempts.parquet", f"{scratch}/fetch_attempts.parquet")
+    folder = [(1, "folder", 0, None, True)]
+    spark.createDataFrame(folder, SCHEMAS["archive_files"]).write.parquet(f"{scratch}/archive_files.parquet")
+    got = sj.stream_reconcile_by_id_and_ledger(spark, scratch)
+    assert sorted(got.collect()) == sorted(jobs.reconcile_by_id_and_ledger(spark, scratch).select(*got.columns).collect())
+    assert sj.merge_archive_listings(spark, scratch).isEmpty()
+
+
 @pytest.mark.parametrize("job, table", [
     (sj.stream_run_counters, "fetch_attempts"), (sj.stream_scroll_plateaus, "scroll_polls"),
-    (sj.stream_reconcile_by_id_and_ledger, "fetch_attempts"), (sj.stream_ledger_updates, "folder_snapshots")])
+    (sj.stream_reconcile_by_id_and_ledger, "fetch_attempts"), (sj.stream_ledger_updates, "folder_snapshots"), (sj.merge_archive_listings, "archive_files")])
 def test_streams_of_empty_tables_are_empty(spark, scratch, job, table):
     for name in {table, "fetch_attempts", "archive_files", "ledger_lines"}:
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
