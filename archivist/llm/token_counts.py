@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from archivist.llm.files import store
+from archivist.sources.files import store
 from archivist.llm.rows import stored
 
 BLOCK_TOKENS = 1 << 23

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivist.llm.files import new_file, store
+from archivist.sources.files import new_file, store
 from archivist.llm.rows import stored
 
 CHUNK_BYTES = 1 << 20
