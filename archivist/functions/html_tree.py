@@ -44,6 +44,9 @@ SPECIAL = frozenset(
     xmp""".split()
 )
 RECONSTRUCT_BEFORE = FORMATTING | frozenset("applet marquee object area br embed img keygen wbr input image select".split())
+TABLE_SECTIONS = frozenset("tbody thead tfoot".split())
+TABLE_PARTS = TABLE_SECTIONS | frozenset("caption colgroup col tr td th".split())
+FOREIGN = frozenset(("svg", "math"))
 _WS_ONLY = re.compile(r"^[ \t\n\f\r]*$")
 
 
@@ -225,7 +228,7 @@ class _TreeBuilder(HTMLParser):
             self._insert(tag, attrs, self_closing)
             self.stack = [el for el in self.stack if el is not parent_override]
             return
-        if tag in VOID:
+        if tag in VOID or self_closing and (tag in FOREIGN or self._in_foreign()):
             self._close(self._new(tag, attrs))
             return
         el = self._push(tag, attrs)
@@ -265,22 +268,8 @@ class _TreeBuilder(HTMLParser):
                 self.active.append(None)
             self._insert(tag, attrs, self_closing)
             return
-        if tag in ("td", "th"):
-            if self._in_scope({"td", "th"}, {"table"}):
-                self._implied_end()
-                self._pop_until({"td", "th"})
-                self._clear_to_marker()
-            self._insert(tag, attrs, self_closing)
-            self.active.append(None)
-            return
-        if tag == "tr":
-            if self._in_scope({"td", "th", "tr"}, {"table"}):
-                while self.stack and self.stack[-1].tag not in ("tr", "table", "tbody", "thead", "tfoot"):
-                    self._pop()
-                self._clear_to_marker()
-                if self.stack and self.stack[-1].tag == "tr":
-                    self._pop()
-            self._insert(tag, attrs, self_closing)
+        if tag in TABLE_PARTS:
+            self._table_part(tag, attrs, self_closing)
             return
         if tag == "button" and self._in_scope({"button"}):
             self._implied_end()
@@ -305,6 +294,38 @@ class _TreeBuilder(HTMLParser):
         if tag in FORMATTING:
             self.active.append(self.stack[-1])
 
+    def _close_cell(self):
+        for cell in ("td", "th", "caption"):
+            if self._in_scope({cell}, {"table"}):
+                self._implied_end()
+                self._pop_until({cell})
+                self._clear_to_marker()
+
+    def _table_part(self, tag, attrs, self_closing):
+        """Open a part of the innermost table, with the section, row or column group that it needs; ignored outside tables."""
+        if not any(el.tag == "table" for el in self.stack):
+            return
+        self._close_cell()
+        parents = {"tr": TABLE_SECTIONS, "td": TABLE_SECTIONS | {"tr"}, "th": TABLE_SECTIONS | {"tr"}, "col": {"colgroup"}}.get(tag, frozenset())
+        while self.stack[-1].tag != "table" and self.stack[-1].tag not in parents:
+            self._pop()
+        if self.stack[-1].tag == "table" and parents:
+            self._push("colgroup" if tag == "col" else "tbody", {})
+        if tag in ("td", "th") and self.stack[-1].tag != "tr":
+            self._push("tr", {})
+        self._insert(tag, attrs, self_closing)
+        if tag in ("td", "th", "caption"):
+            self.active.append(None)
+
+    def _in_foreign(self) -> bool:
+        """The current element is part of an SVG image or a formula, where a tag may close itself."""
+        for el in reversed(self.stack):
+            if el.tag in FOREIGN:
+                return True
+            if el.tag == "foreignobject" or el.tag in SPECIAL:
+                return False
+        return False
+
     def _clear_to_marker(self):
         while self.active:
             if self.active.pop() is None:
@@ -382,7 +403,9 @@ class _TreeBuilder(HTMLParser):
                 self._implied_end()
                 self._pop_until(HEADINGS)
             return
-        if tag == "form":
+        if tag in TABLE_SECTIONS or tag in ("tr", "table"):
+            self._close_cell()
+        elif tag == "form":
             self.form_open = False
         if tag in FORMATTING and self._end_formatting(tag):
             return
@@ -456,6 +479,8 @@ def collapse(text: str) -> str:
 
 
 _C0_SPACE = "".join(chr(i) for i in range(0x21))
+#: Default ports, which a browser leaves out.
+_PORTS = {"http": ":80", "https": ":443"}
 
 
 def resolve_url(base: str | None, href: str | None) -> str | None:
@@ -463,20 +488,23 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
     if href is None:
         return None
     ref = href.strip(_C0_SPACE).replace("\t", "").replace("\n", "").replace("\r", "")
+    path_end = re.search(r"[?#]|$", ref).start()
     if ref.lower().startswith(("http:", "https:", "/", "\\")) or "://" not in ref:
-        ref = ref.replace("\\", "/")
+        ref = ref[:path_end].replace("\\", "/") + ref[path_end:]
     try:
         out = urljoin(base or "", ref)
         parts = urlsplit(out)
     except ValueError:
         return ref
-    path = quote(parts.path, safe="/:@!$&'()*+,;=%~-._[]|^")
-    query = quote(parts.query, safe="/:@!$&'()*+,;=%~-._?[]|^`{}")
-    frag = quote(parts.fragment, safe="/:@!$&'()*+,;=%~-._?#[]|^{}")
+    site, path = parts.netloc.lower(), quote(parts.path, safe="/:@!$&'()*+,;=%~-._[]|^")
+    if parts.scheme in _PORTS:
+        site, path = site.removesuffix(_PORTS[parts.scheme]), path or "/"
+    query = quote(parts.query, safe="/:@!$&()*+,;=%~-._?[]|^`{}\\")
+    frag = quote(parts.fragment, safe="/:@!$&'()*+,;=%~-._?#[]|^{}\\")
     # browsers keep an empty query or fragment, which urlunsplit drops
     before, mark, _ = ref.partition("#")
     if before.endswith("?") and before.count("?") == 1:
-        page = urlunsplit((parts.scheme, parts.netloc.lower(), path, "", "")) + "?"
+        page = urlunsplit((parts.scheme, site, path, "", "")) + "?"
     else:
-        page = urlunsplit((parts.scheme, parts.netloc.lower(), path, query, ""))
+        page = urlunsplit((parts.scheme, site, path, query, ""))
     return page + mark + (frag if mark else "")

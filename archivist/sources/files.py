@@ -10,8 +10,12 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -34,3 +38,22 @@ def new_file(folder: str, name: str) -> Iterator[fs.NativeFile]:
     with files.open_output_stream(draft) as out:
         yield out
     files.move(draft, f"{path}/{name}")
+
+
+def write_texts(lines: DataFrame, folder: str) -> None:
+    """Write one UTF-8 text file for each `name` in `lines` (name, place, line), its lines in the order of `place`.
+
+    Each line ends with a line feed. A null line adds nothing, so that a file
+    can be empty. One task writes a file, as a stream.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for name, own in groupby(rows, key=itemgetter(0)):
+            with new_file(folder, name) as out:
+                for _, line in own:
+                    if line is not None:
+                        out.write(line.encode() + b"\n")
+            yield pa.RecordBatch.from_pydict({"name": [name]})
+
+    ordered = lines.select("name", "place", "line").repartition("name").sortWithinPartitions("name", "place")
+    ordered.select("name", "line").mapInArrow(write, "name string").write.format("noop").mode("overwrite").save()

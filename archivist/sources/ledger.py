@@ -7,18 +7,13 @@ are not entries. Line order is kept as `seq`, since the earliest entry wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from archivist.functions.columns import py_strip
-from archivist.sources.files import new_file
+from archivist.sources.files import write_texts
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()),
@@ -91,23 +86,13 @@ def write_ledger_texts(entries: DataFrame, folder: str, rejected: str) -> None:
     """Write each account's ledger as the text file `<account_id>.txt` that the backup tool reads.
 
     Lines go in the order of `seq`. Entries that no line can hold are stored as
-    a table at `rejected`. One task writes an account's file, as a stream.
+    a table at `rejected`.
     """
     marked = entries.withColumn("fits", fits_a_line(F.col("url"), F.col("file_name")))
     marked.where("not fits").drop("fits").write.mode("overwrite").parquet(rejected)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for account, lines in groupby(rows, key=itemgetter(0)):
-            with new_file(folder, f"{account}.txt") as out:
-                for _, line in lines:
-                    if line is not None:
-                        out.write(line.encode() + b"\n")
-            yield pa.RecordBatch.from_pydict({"account_id": [account]}, schema=pa.schema([("account_id", pa.int64())]))
-
-    line = F.when(F.col("fits"), F.concat("url", F.lit("|"), "file_name")).alias("line")
-    ordered = marked.select("account_id", "seq", line).repartition("account_id").sortWithinPartitions("account_id", "seq")
-    ordered.select("account_id", "line").mapInArrow(write, "account_id long").write.format("noop").mode("overwrite").save()
+    line = F.when(F.col("fits"), F.concat("url", F.lit("|"), "file_name"))
+    write_texts(marked.select(F.concat("account_id", F.lit(".txt")).alias("name"), F.col("seq").alias("place"), line.alias("line")), folder)
 
 
 def write_ledger_table(entries: DataFrame, path: str) -> None:

@@ -1,3 +1,5 @@
+import pytest
+
 from archivist.functions.html_tree import build_tree, collapse, resolve_url
 
 
@@ -56,3 +58,36 @@ def test_resolve_url():
     assert resolve_url(base, "https://reelnest.example/video/X?ref=grid") == "https://reelnest.example/video/X?ref=grid"
     assert resolve_url(base, " /video/a b ") == "https://www.reelnest.example/video/a%20b"
     assert resolve_url(base, None) is None
+
+
+@pytest.mark.parametrize("source, tags", [
+    ("<table><tr><td>a<td>b<tr><th>c</table><p>", "table tbody tr td td tr th p"),
+    ("<table><td>a<table><tr><td>b</table>c<td>d</table>", "table tbody tr td table tbody tr td td"),
+    ("<table><caption>x<colgroup><col><thead><tr><td>a</thead><tbody><tr><td>b</td></tr></tbody></table>",
+     "table caption colgroup col thead tr td tbody tr td"),
+    ("<table><col><tr><td></table>", "table colgroup col tbody tr td"),
+    ("<div><tr><td>no table</td></tr></div>", "div"),
+])
+def test_tables_get_their_implied_parts(source, tags):
+    elements, _ = build_tree(source)
+    assert [e.tag for e in elements[3:]] == tags.split()
+
+
+def test_formatting_goes_on_after_a_table_with_open_cells():
+    elements, _ = build_tree("<p><b>x<div><table><tr><td>y</tr></table>z</div>")
+    assert [e.tag for e in elements[3:]] == ["p", "b", "div", "table", "tbody", "tr", "td", "b"]
+
+
+def test_self_closed_images_end():
+    elements, _ = build_tree("<svg class='video-card'/><a href='1'>x</a><svg><path/><g><circle/></g></svg><a href='2'>y</a>")
+    assert [(e.tag, e.parent.tag) for e in elements[3:]] == [
+        ("svg", "body"), ("a", "body"), ("svg", "body"), ("path", "svg"), ("g", "svg"), ("circle", "g"), ("a", "body")]
+
+
+@pytest.mark.parametrize("href, url", [
+    ("?x=\\b", "https://a.example/p?x=\\b"), ("a\\b", "https://a.example/a/b"), ("?q=it's", "https://a.example/p?q=it%27s"),
+    ("https://b.example", "https://b.example/"), ("https://b.example:443/x", "https://b.example/x"), ("http://b.example:443/x", "http://b.example:443/x"),
+    ("http://b.example:80", "http://b.example/"), ("https://b.example?x", "https://b.example/?x"), ("mailto:a@b.example", "mailto:a@b.example"),
+])
+def test_urls_as_a_browser_resolves_them(href, url):
+    assert resolve_url("https://a.example/p", href) == url
