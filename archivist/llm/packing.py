@@ -25,7 +25,8 @@ from archivist.llm.tokens import WordTokenizer
 BLOCK_PIECES = 4096
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 3
+GENERATIONS = 10
+POPULATION = 4
 
 Bins = list[list[int]]
 _ISLANDS = pa.schema([("block", pa.int64()), ("island", pa.int32()), ("pieces", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())),
@@ -34,40 +35,64 @@ _ISLANDS_DDL = "block long, island int, pieces array<long>, lengths array<int>,
 
 
 def best_fit(lengths: list[int], items: list[int], capacity: int, bins: Bins) -> Bins:
-    """Add `items`, longest first, each to the fullest bin that has room, or to a new one."""
-    bins = [list(b) for b in bins]
-    room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    free = 0  # bit r is set if some bin has r tokens of room
-    for k, b in enumerate(bins):
-        left = capacity - sum(lengths[i] for i in b)
-        room[left].append(k)
-        free |= 1 << left
-    for item in sorted(items, key=lengths.__getitem__, reverse=True):
-        size = lengths[item]
-        fits = free >> size
-        if fits:
-            left = size + (fits & -fits).bit_length() - 1
-            k = room[left].pop()
-            if not room[left]:
-                free ^= 1 << left
-            bins[k].append(item)
-        else:
-            k, left = len(bins), capacity
-            bins.append([item])
-        room[left - size].append(k)
-        free |= 1 << (left - size)
+    """Add `items` to the room in `bins` and to new bins, which start with the longest piece left.
+
+    Room goes to the one or two pieces that fill it exactly, or else to the
+    longest piece that fits. The lengths that are left are bits of a number,
+    and bits of its mirror image, so both are found without a search.
+    """
+    left: list[list[int]] = [[] for _ in range(capacity + 1)]
+    for item in items:
+        left[lengths[item]].append(item)
+    there = sum(1 << size for size, found in enumerate(left) if found)
+    mirror = sum(1 << (capacity - size) for size, found in enumerate(left) if found)
+
+    def take(size: int) -> int:
+        nonlocal there, mirror
+        item = left[size].pop()
+        if not left[size]:
+            there ^= 1 << size
+            mirror ^= 1 << (capacity - size)
+        return item
+
+    def fill(members: list[int], room: int) -> list[int]:
+        while room and (fits := there & ((2 << room) - 1)):
+            pairs = fits & (mirror >> (capacity - room))
+            if room % 2 == 0 and len(left[room // 2]) == 1:
+                pairs &= ~(1 << (room // 2))  # one piece is no pair
+            size = room if there >> room & 1 else (pairs or fits).bit_length() - 1
+            members.append(take(size))
+            room -= size
+        return members
+
+    full = [fill(list(b), capacity - sum(lengths[i] for i in b)) for b in bins]
+    while there:
+        size = there.bit_length() - 1
+        full.append(fill([take(size)], capacity - size))
+    return full
+
+
+def as_they_come(lengths: list[int], capacity: int, rng: random.Random) -> Bins:
+    """A packing to start from: pieces in a random order, each into the last bin if it fits."""
+    bins, room = [], 0
+    for item in rng.sample(range(len(lengths)), len(lengths)):
+        if lengths[item] > room:
+            bins.append([])
+            room = capacity
+        bins[-1].append(item)
+        room -= lengths[item]
     return bins
 
 
 def crossover(lengths: list[int], capacity: int, donor: Bins, other: Bins, rng: random.Random) -> Bins:
-    """`other` with some of the donor's best-filled bins; pieces of bins that overlap them are best-fitted anew."""
+    """Some of the donor's best-filled bins, the full bins of `other` that share no piece with them, and the rest best-fitted anew."""
     fill = [sum(lengths[i] for i in b) for b in donor]
     good = sorted(range(len(donor)), key=fill.__getitem__, reverse=True)[:max(1, len(donor) // 2)]
     injected = [donor[k] for k in good if rng.random() < 0.5] or [donor[good[0]]]
     taken = {i for b in injected for i in b}
     kept, displaced = [], []
     for b in other:
-        if taken.isdisjoint(b):
+        if taken.isdisjoint(b) and sum(lengths[i] for i in b) == capacity:
             kept.append(b)
         else:
             displaced += [i for i in b if i not in taken]
@@ -80,19 +105,15 @@ def fitness(lengths: list[int], bins: Bins) -> tuple[int, int]:
 
 
 def evolve(lengths: list[int], capacity: int, elites: list[Bins], generations: int, rng: random.Random) -> Bins:
-    """The best packing after some generations from `elites`, a best-fit and a shuffled first-come packing."""
+    """The best packing after some generations from `elites` and random packings."""
     least = -(-sum(lengths) // capacity)
-    everything = list(range(len(lengths)))
-    population = elites or [best_fit(lengths, everything, capacity, [])]
-    if min(map(len, population)) > least:
-        part = rng.sample(everything, len(everything) // 2)
-        population.append(best_fit(lengths, sorted(set(everything) - set(part)), capacity, best_fit(lengths, part, capacity, [])))
+    population = elites + [as_they_come(lengths, capacity, rng) for _ in range(POPULATION - len(elites))]
     for _ in range(generations):
-        if min(map(len, population)) <= least or len(population) < 2:
-            break  # no packing can be shorter
         population.sort(key=lambda b: fitness(lengths, b), reverse=True)
+        if len(population[0]) <= least:
+            break  # no packing can be shorter
         first, second = population[0], population[rng.randrange(1, len(population))]
-        population = population[:3] + [crossover(lengths, capacity, first, second, rng), crossover(lengths, capacity, second, first, rng)]
+        population = population[:-2] + [crossover(lengths, capacity, first, second, rng), crossover(lengths, capacity, second, first, rng)]
     return max(population, key=lambda b: fitness(lengths, b))
 
 

@@ -99,6 +99,18 @@ def test_evolution_keeps_all_pieces_and_never_gets_worse():
     assert len(best) <= len(start)
 
 
+def test_evolution_packs_triples_that_fill_a_sequence():
+    rng, lengths = random.Random(1), []
+    for _ in range(1365):
+        first = rng.randint(520, 1000)
+        second = rng.randint(520, 2048 - first - 520)
+        lengths += [first, second, 2048 - first - second]
+    rng.shuffle(lengths)
+    start = packing.as_they_come(lengths, 2048, rng)
+    best = packing.evolve(lengths, 2048, [], packing.GENERATIONS, rng)
+    assert len(start) > 1600 and len(best) < 1385  # longest first, each to the fullest sequence with room, takes about 1,580
+
+
 def test_shards_are_contiguous_and_even(spark):
     rng = random.Random(4)
     rows = [(k, "é" * rng.randint(0, 50), "z") for k in range(500)] + [(600, None, "z"), (None, "x", "z"), (3, "again", "z")]
