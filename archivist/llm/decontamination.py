@@ -1,12 +1,13 @@
 """Benchmark decontamination: find test items in training text, also edited or paraphrased ones.
 
-One pass over the text, which doesn't shuffle it. Every three-word run of an
-item is a seed, however common it is: an edited copy may share nothing else
-with the item. Where a document holds a seed, the passage around it is a
-candidate. Most that come from a common phrase share too few words with the
-item to reach the wanted similarity, and a count of these words drops them.
-The others are scored by Smith-Waterman alignment over words, many pairs at a
-time.
+One pass over the text, which doesn't shuffle it. Seeds join passages to items.
+A three-word run of an item is a seed if few items have it. A run that many
+items share is one only together with four rare words of the item nearby: a
+passage of similarity s matches at least s of the item's words, so it can't miss
+more than 1 - s of them, rare ones or not. So no edited copy is lost, and a
+common phrase doesn't point to every item that has it. A count of shared words drops passages that can't
+reach the wanted similarity, and the others are scored by Smith-Waterman
+alignment over words, many pairs at a time.
 
 In scripts that put no spaces between words, each character counts as a word.
 An item of one or two words is a seed as a whole, so only exact copies of it
@@ -28,6 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 3
+#: A run that more items than this share is a seed only with so many rare words.
+SHARED_ITEMS = 8
+RARE_WORDS = 4
 #: Thai, Lao, Burmese, Khmer and Tai letters, kana, bopomofo and Chinese characters.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua9e0-\ua9ff\uaa60-\uaadf\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 WORD = re.compile(rf"[^\W{UNSPACED}]+|\w")
@@ -43,7 +47,7 @@ def words(text: str | None) -> list[str]:
 class Items:
     """Benchmark items as word numbers, with the sorted keys of their runs as seeds."""
 
-    def __init__(self, items: Sequence[tuple[int, str]]):
+    def __init__(self, items: Sequence[tuple[int, str]], min_similarity: float):
         self.vocabulary: dict[str, int] = {}
         self.ids, self.texts = [], []
         for item_id, text in items:
@@ -55,10 +59,36 @@ class Items:
         self.run_sizes = sorted({SEED_WORDS, *(min(len(t), SEED_WORDS) for t in self.texts)})
         runs = [run_keys(t, min(len(t), SEED_WORDS)) for t in self.texts]
         key = np.concatenate([np.zeros(0, np.uint64), *(keys for _, keys in runs)])
+        item = np.repeat(np.arange(len(runs)), [len(keys) for _, keys in runs])
+        offset = np.concatenate([np.zeros(0, np.int64), *(places for places, _ in runs)])
+        keys, where, found = np.unique(key, return_inverse=True, return_counts=True)
+        self.shared = keys[found > SHARED_ITEMS]
+        common = (found > SHARED_ITEMS)[where]
+        rare = self._rarest(np.unique(item[common]), min_similarity)
+        both = [(key[~common], item[~common], offset[~common])]
+        for k in np.flatnonzero(common):
+            words_of = rare[item[k]]
+            both.append((with_word(key[k], words_of), np.full(len(words_of), item[k]), np.full(len(words_of), offset[k])))
+        key, item, offset = map(np.concatenate, zip(*both))
         order = np.argsort(key, kind="stable")
-        self.seed_key = key[order]
-        self.seed_item = np.repeat(np.arange(len(runs)), [len(keys) for _, keys in runs])[order]
-        self.seed_offset = np.concatenate([np.zeros(0, np.int64), *(places for places, _ in runs)])[order]
+        self.seed_key, self.seed_item, self.seed_offset = key[order], item[order], offset[order]
+        #: how far from a run the passage of an item can go
+        self.reach = max((len(self.texts[i]) + 3 * max(8, len(self.texts[i]) // 4) for i in rare), default=0)
+
+    def _rarest(self, wanted: np.ndarray, min_similarity: float) -> dict[int, np.ndarray]:
+        """For each item its rarest words: `RARE_WORDS` more than a passage of the least similarity may miss.
+
+        `self.needed` is how many of these every such passage has: fewer in an
+        item of few different words.
+        """
+        items_with = np.bincount(np.concatenate([np.zeros(0, np.int64), *map(np.unique, self.texts)]), minlength=len(self.vocabulary) + 1)
+        self.needed, out = np.ones(len(self.texts), np.int64), {}
+        for i in wanted.tolist():
+            different = np.unique(self.texts[i])
+            missed = len(self.texts[i]) - int(np.ceil(min_similarity * len(self.texts[i]) - 1e-9))
+            out[i] = different[np.argsort(items_with[different], kind="stable")[:missed + RARE_WORDS]]
+            self.needed[i] = max(1, len(out[i]) - missed)
+        return out
 
     def numbers(self, text: str | None) -> np.ndarray:
         """The text's words by number; 0 for words that no item has."""
@@ -77,6 +107,34 @@ def run_keys(numbers: np.ndarray, size: int = SEED_WORDS) -> tuple[np.ndarray, n
     return places, (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xC2B2AE3D27D4EB4F) + c
 
 
+def with_word(key: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of a run together with a word."""
+    return (np.uint64(key) ^ (word.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _matches(items: Items, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a key, by its place in `keys`, and a seed with that key."""
+    low, high = np.searchsorted(items.seed_key, keys), np.searchsorted(items.seed_key, keys, "right")
+    hits = high - low
+    return np.repeat(np.arange(len(keys)), hits), np.repeat(high - np.cumsum(hits), hits) + np.arange(hits.sum())
+
+
+def _seed_hits(items: Items, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a text and the seeds found there."""
+    places, keys = map(np.concatenate, zip(*(run_keys(numbers, size) for size in items.run_sizes)))
+    at, seed = _matches(items, keys)
+    found = [(places[at], seed)]
+    if len(items.shared):
+        for k in np.flatnonzero(items.shared[np.searchsorted(items.shared, keys) % len(items.shared)] == keys):
+            near = np.unique(numbers[max(0, places[k] - items.reach):places[k] + items.reach + 1])
+            _, seed = _matches(items, with_word(keys[k], near[near > 0]))
+            _, first, words_met = np.unique(items.seed_item[seed] << 32 | items.seed_offset[seed], return_index=True, return_counts=True)
+            seed = seed[first[words_met >= items.needed[items.seed_item[seed[first]]]]]
+            found.append((np.full(len(seed), places[k]), seed))
+    places, seeds = map(np.concatenate, zip(*found))
+    return places, seeds
+
+
 def align(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best local alignment score of each pair, and where it ends in item and passage."""
     pairs, m, n = len(items), max(map(len, items)), max(map(len, passages))
@@ -107,16 +165,13 @@ def _candidates(items: Items, numbers: np.ndarray, min_similarity: float) -> lis
     Each match takes a word of the passage that the item has too, so passages
     with fewer such words than the similarity needs matches are left out.
     """
-    places, keys = map(np.concatenate, zip(*(run_keys(numbers, size) for size in items.run_sizes)))
-    low, high = np.searchsorted(items.seed_key, keys), np.searchsorted(items.seed_key, keys, "right")
-    hits = high - low
-    if not hits.any():
+    places, seed = _seed_hits(items, numbers)
+    if not len(seed):
         return []
-    seed = np.repeat(high - np.cumsum(hits), hits) + np.arange(hits.sum())
     item = items.seed_item[seed]
     size = items.sizes[item]
     step = np.maximum(8, size // 4)
-    near = (np.repeat(places, hits) - items.seed_offset[seed]) // step * step
+    near = (places - items.seed_offset[seed]) // step * step
     found = set(zip(item.tolist(), np.maximum(0, near - step).tolist(), np.minimum(len(numbers), near + 2 * step + size).tolist()))
     shared, out = np.zeros(len(items.vocabulary) + 1, bool), []
     for i, start, end in sorted(found):
@@ -165,7 +220,7 @@ def leaks(text: Column, benchmark: DataFrame, min_similarity: float = 0.5, block
     found: list[Column] = [F.array().cast(LEAKS)]
     for k in range(blocks):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        items = Items([tuple(r) for r in block.collect()])
+        items = Items([tuple(r) for r in block.collect()], min_similarity)
         found.append(_finder(items, min_similarity)(text))
     return F.concat(*found)
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from archivist.llm import jobs, packing
+from archivist.llm import decontamination, jobs, packing
 from archivist.llm.decontamination import with_leaks
 from archivist.llm.sharding import balanced_shards
 from archivist.llm.token_counts import token_counts
@@ -154,6 +154,21 @@ def test_leaks_found_in_many_copies_of_one_edit(spark, changed, similarity):
     assert got == {0: [1.0]} | {k: [similarity] for k in range(1, 31)}
 
 
+def test_a_phrase_that_many_items_share_hides_no_edited_copy(monkeypatch):
+    rng, vocabulary = random.Random(5), [f"v{k}" for k in range(400)]  # all texts are made up for the test
+    items = ["which of the following is".split() + rng.choices(vocabulary, k=rng.randint(1, 25)) for _ in range(100)]
+    texts = []
+    for _ in range(300):
+        edits = rng.choice((0, 0.1, 0.3, 0.45))
+        copy = [rng.choice(vocabulary) if rng.random() < edits else w for w in rng.choice(items) if rng.random() > edits / 3]
+        texts.append(" ".join(rng.choices(vocabulary, k=rng.randint(0, 40)) + copy + rng.choices(vocabulary, k=20)))
+    rows, found = [(k, " ".join(i)) for k, i in enumerate(items)], []
+    for shared in (8, 1000):  # with 1000 every run is a seed by itself
+        monkeypatch.setattr(decontamination, "SHARED_ITEMS", shared)
+        found.append(decontamination.leaks_in(decontamination.Items(rows, 0.5), texts, 0.5))
+    assert found[0] == found[1] and sum(map(len, found[0])) > 300
+
+
 def test_leaks_of_few_words_and_without_spaces(spark):
     # all sentences are made up for the test
     items = [(1, "北京是哪个国家的首都"), (2, "ประเทศไทยมีกี่จังหวัด"), (3, "blue whale"), (4, "Reykjavik"), (5, "犬"), (6, "!")]
