@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from archivist.llm.rows import stored
 from archivist.llm.samples import labelled_sample
 
 #: Names of groups; within a set each name may be swapped for the next.
@@ -35,6 +36,8 @@ SAMPLE_ROWS = 8000
 HASH_BITS = 20
 PREFIXES = range(3, 9)
 MAX_FEATURES = 1000
+#: Texts whose features are held as a table at once.
+BLOCK_ROWS = 1000
 
 
 def word_features(word: str) -> tuple[int, ...]:
@@ -82,54 +85,62 @@ class Model:
 
 
 def _featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(label, features) per text; label -1 and -2 are a sentence before and after the swap."""
-    pack = lambda found: np.array(sorted({f for w in found for f in word_features(w)}), np.int32).tobytes()
+    """Features of each text, and of each sentence that names a group (label -1) before and after the swap."""
+    pack = lambda found: np.array(sorted({f for w in found for f in word_features(w)}), np.int32)
     for batch in batches:
         rows = []
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            rows.append((label, pack(words(text))))
-            for before, after in swapped_sentences(text):
-                rows += [(-1, pack(before)), (-2, pack(after))]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())],
-                                         names=["label", "features"])
-
-
-def choose_features(rows: Sequence[np.ndarray], label: np.ndarray) -> np.ndarray:
-    """The features whose share of texts differs most surely between the labels."""
-    size = 1 << HASH_BITS
-    count = lambda want: np.bincount(np.concatenate([np.zeros(0, np.int32), *(r for r, y in zip(rows, label) if y == want)]), minlength=size)
-    yes, no, n_yes, n_no = count(1), count(0), max(1, (label == 1).sum()), max(1, (label == 0).sum())
-    share = (yes + no + 1) / (n_yes + n_no + 2)
-    z = (yes / n_yes - no / n_no) / np.sqrt(share * (1 - share) * (1 / n_yes + 1 / n_no))
-    return np.array([f for f in np.argsort(-np.abs(z), kind="stable")[:MAX_FEATURES] if abs(z[f]) >= 4 and yes[f] + no[f] >= 4], np.int64)
-
-
-def fit(rows: Sequence[np.ndarray], label: np.ndarray, before: Sequence[np.ndarray], after: Sequence[np.ndarray],
+            rows.append((label, pack(words(text)), []))
+            rows += [(-1, pack(before), pack(after)) for before, after in swapped_sentences(text)]
+        types = pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names=["label", "features", "swapped"])
+
+
+def choose_features(found: DataFrame) -> list[int]:
+    """The features whose share of texts differs most surely between the labels, at most `MAX_FEATURES`."""
+    texts = found.where("label >= 0")
+    yes, no = texts.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    yes, no = max(1, yes), max(1, no)
+    counts = texts.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if(F.col("label") == 1).alias("yes"), F.count_if(F.col("label") == 0).alias("no"))
+    share = (F.col("yes") + F.col("no") + 1) / (yes + no + 2)
+    sure = F.abs(F.col("yes") / yes - F.col("no") / no) / F.sqrt(share * (1 - share) * (1 / yes + 1 / no))
+    likely = counts.where((F.col("yes") + F.col("no") >= 4) & (share < 1)).select("feature", sure.alias("sure")).where("sure >= 4")
+    return [r.feature for r in likely.orderBy(F.desc("sure"), "feature").limit(MAX_FEATURES).collect()]
+
+
+def fit(chosen: Sequence[int], rows: Sequence[Sequence[int]], label: np.ndarray, before: Sequence[Sequence[int]], after: Sequence[Sequence[int]],
         ridge: float = 1.0, fairness: float = 10.0) -> Model:
-    """Logistic regression by Newton steps; `fairness` weighs the squared change of the logit under a swap."""
-    chosen = choose_features(rows, label)
-    column = np.full(1 << HASH_BITS, -1, np.int64)
-    column[chosen] = np.arange(len(chosen))
-
-    def matrix(sets: Sequence[np.ndarray]) -> np.ndarray:
-        x = np.zeros((len(sets), len(chosen) + 1))
-        x[:, -1] = 1
-        for k, found in enumerate(sets):
-            at = column[found]
-            x[k, at[at >= 0]] = 1
-        return x
-
-    x, change = matrix(rows), matrix(before) - matrix(after)
-    fixed = ridge * np.eye(x.shape[1]) + fairness * change.T @ change
+    """Logistic regression by Newton steps; `fairness` weighs the squared change of the logit under a swap.
+
+    Rows are the places in `chosen` of the features that a text has.
+    """
+    def blocks(sets: Sequence[Sequence[int]]) -> Iterator[tuple[slice, np.ndarray]]:
+        """The table of the chosen features, a few rows at a time; its last column is 1."""
+        for start in range(0, len(sets), BLOCK_ROWS):
+            part = sets[start:start + BLOCK_ROWS]
+            x = np.zeros((len(part), len(chosen) + 1))
+            x[:, -1] = 1
+            for k, found in enumerate(part):
+                x[k, found] = 1
+            yield slice(start, start + len(part)), x
+
+    fixed = ridge * np.eye(len(chosen) + 1)
+    for (_, x), (_, y) in zip(blocks(before), blocks(after)):
+        fixed += fairness * (x - y).T @ (x - y)
     fixed[-1, -1] = 1e-6
-    w = np.zeros(x.shape[1])
+    w = np.zeros(len(chosen) + 1)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve(fixed + (x * (p * (1 - p))[:, None]).T @ x, x.T @ (label - p) - fixed @ w)
+        curve, slope = fixed.copy(), -fixed @ w
+        for rows_of, x in blocks(rows):
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            curve += (x * (p * (1 - p))[:, None]).T @ x
+            slope += x.T @ (label[rows_of] - p)
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-6:
             break
-    return Model(dict(zip(chosen.tolist(), w[:-1].tolist())), float(w[-1]))
+    return Model(dict(zip(chosen, w[:-1].tolist())), float(w[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
@@ -139,12 +150,15 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     same score.
     """
     sample = labelled_sample(docs, labels, "toxic", sample_rows)
-    found = sample.mapInArrow(_featurised, "label int, features binary").toPandas()
-    sets = [np.frombuffer(f, np.int32) for f in found["features"]]
-    label = found["label"].to_numpy()
-    of = lambda want: [s for s, y in zip(sets, label) if y == want]
-    known = label >= 0
-    return fit([s for s, k in zip(sets, known) if k], label[known], of(-1), of(-2))
+    found = stored(sample.mapInArrow(_featurised, "label int, features array<int>, swapped array<int>"), "features")
+    chosen = choose_features(found)
+    # only the chosen features of each text go to the driver
+    known = F.array(*[F.lit(f) for f in chosen]).cast("array<int>")
+    number = {f: k for k, f in enumerate(chosen)}
+    own = found.select("label", F.array_intersect("features", known), F.array_intersect("swapped", known)).collect()
+    rows = sorted((label, [number[f] for f in before], [number[f] for f in after]) for label, before, after in own)
+    texts, swaps = [r for r in rows if r[0] >= 0], [r for r in rows if r[0] < 0]
+    return fit(chosen, [r[1] for r in texts], np.array([r[0] for r in texts], float), [r[1] for r in swaps], [r[2] for r in swaps])
 
 
 def toxicity(text: Column, model: Model) -> Column:
