@@ -2,9 +2,9 @@
 
 Every record is a gzip member of its own, as archive tools expect. Pages with
 equal payloads are stored once; the others are revisit records that name the
-stored one. The reader streams each file and never holds a whole payload: a
-record comes as rows of (record, chunk number), and each row carries the
-length and SHA-1 digest of the payload up to its end.
+stored one. Writer and reader stream: payloads pass as rows of bounded size.
+The reader's rows are (record, chunk number), and each carries the length and
+SHA-1 digest of the payload up to its end.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -21,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from archivist.llm.rows import ROW, marked, marks, numbered, stored
 from archivist.sources.files import new_file, store
-from archivist.llm.rows import stored
 
 CHUNK_BYTES = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -38,11 +39,11 @@ def _base32(sha1: bytes) -> str:
     return base64.b32encode(sha1).decode()
 
 
-def _record(page: dict, date: str) -> bytes:
-    """The bytes of one record; a page without an id gets a record id without a number."""
+def _heads(page: dict, date: str) -> bytes:
+    """All of a record before its payload; a page without an id gets a record id without a number."""
     revisit = page["refers_to"] is not None
-    payload = b"" if revisit else (page["payload"] or "").encode()
-    http = b"" if revisit else b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    size = 0 if revisit else page["size"]
+    http = b"" if revisit else b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size
     name = lambda n: f"<urn:page:{'' if n is None else n}>"
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {name(page['page_id'])}",
             f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{_base32(bytes.fromhex(page['sha1']))}"]
@@ -50,39 +51,56 @@ def _record(page: dict, date: str) -> bytes:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x1f\x7f]", lambda c: f"%{ord(c[0]):02X}", page["url"]))
     if revisit:
         head += [f"WARC-Refers-To: {name(page['refers_to'])}", f"WARC-Profile: {PROFILE}"]
-    head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(http) + len(payload)}"]
-    return b"".join(["\r\n".join(head).encode(), b"\r\n\r\n", http, payload, b"\r\n\r\n"])
+    head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(http) + size}"]
+    return b"".join(["\r\n".join(head).encode(), b"\r\n\r\n", http])
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
+def _revisits(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The numbered rows whose payload a row with a larger page_id has too, with that largest id as `refers_to`."""
+    narrow = rows.where(F.col("size") >= min_revisit_bytes).select(ROW, "page_id", "url", "sha1", "size")
+    stays = narrow.groupBy("sha1", "size").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stored(narrow.join(stays.drop("n"), ["sha1", "size"]).where("refers_to != page_id"), "revisits")
+
+
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Write a record per row of `pages` (page_id, url, html) below `folder`; returns path and number of records.
 
     Of pages whose payloads are equal and at least `min_revisit_bytes` long,
     the one with the largest page_id is the response and the others revisit
     it. Null html is an empty payload. Pages without an id, and rows that
     repeat the response's id, are responses. One archive file per task.
+
+    Sizes and digests alone decide which pages are revisits. The writers get
+    payloads as rows of at most `chunk_bytes` and compress them as they come.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    html = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", html.alias("payload"), F.sha1(html.cast("binary")).alias("sha1"))
-    stays = pages.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("sha1").agg(
-        F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stays = stored(stays.select("sha1", "refers_to"), "responses")
-    is_visit = (F.col("refers_to") != F.col("page_id")) & (F.octet_length("payload") >= min_revisit_bytes)
-    dealt = pages.join(stays, "sha1", "left").select(
-        "page_id", "url", "sha1", F.when(is_visit, F.col("refers_to")).alias("refers_to"),
-        F.when(~F.coalesce(is_visit, F.lit(False)), F.col("payload")).alias("payload"))
+    body = F.coalesce("html", F.lit("")).cast("binary")
+    rows = numbered(pages.select("page_id", "url", body.alias("body"), F.sha1(body).alias("sha1"),
+                                 F.octet_length(body).cast("long").alias("size")))
+    visits = _revisits(rows, min_revisit_bytes)
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(chunk_bytes).cast("long"))
+    responses = marked(rows, marks(visits), keep=False).select(
+        "page_id", "url", "sha1", "size", F.lit(None).cast("long").alias("refers_to"), "body", F.explode(starts).alias("start"))
+    responses = responses.withColumn("body", F.substring("body", F.col("start").cast("int") + 1, F.lit(chunk_bytes)))
+    records = responses.unionByName(visits.select(
+        "page_id", "url", "sha1", "size", F.col("refers_to").cast("long"), F.lit(b"").alias("body"), F.lit(0).cast("long").alias("start")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, n = f"pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
         with new_file(folder, name) as out:
             for batch in batches:
                 for i in range(batch.num_rows):
-                    out.write(gzip.compress(_record(batch.slice(i, 1).to_pylist()[0], date), 6, mtime=0))
-                    n += 1
+                    page = batch.slice(i, 1).to_pylist()[0]
+                    if page["start"] == 0:
+                        member = zlib.compressobj(6, wbits=31)
+                        out.write(member.compress(_heads(page, date)))
+                        n += 1
+                    out.write(member.compress(page["body"]))
+                    if page["refers_to"] is not None or page["start"] + len(page["body"]) == page["size"]:
+                        out.write(member.compress(b"\r\n\r\n") + member.flush())
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [n]})
 
-    return stored(dealt.mapInArrow(write, "path string, records long"), "archives")
+    return stored(records.mapInArrow(write, "path string, records long"), "archives")
 
 
 def _chunks(path: str, chunk_bytes: int, payload: bool) -> Iterator[dict]:

@@ -27,7 +27,7 @@ def test_archives_round_trip(spark, scratch, least):
     rows = [(1, "https://a.example/", "<p>same</p>", "z"), (7, "https://b.example/", "<p>same</p>", "z"), (3, "bad\r\nurl", None, "z"),
             (4, None, "", "z"), (5, "u", "é\r\n\r\nWARC/1.1\r\n" * 2000, "z"), (None, "u", "<p>same</p>", "z"), (8, "u", "x" * 9, "z"), (9, "u", "x" * 9, "z")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, record_type string").repartition(3)
-    archives = write_archives(pages, f"file://{scratch}/warc", least)
+    archives = write_archives(pages, f"file://{scratch}/warc", least, chunk_bytes=700)
     chunks = read_chunks(spark, archives, chunk_bytes=1000)
     found = {r.page_id: r for r in page_records(chunks).collect()}
     for i, _, html, _ in rows:
