@@ -13,21 +13,27 @@ In scripts that put no spaces between words, each character counts as a word.
 An item of one or two words is a seed as a whole, so only exact copies of it
 are found.
 
-The items are held in memory in blocks of bounded size; a larger benchmark
-takes more blocks, not more memory.
+Tasks turn the items into blocks of bounded size in the shared folder. Workers
+load one block at a time, so a larger benchmark takes more blocks, not more
+memory, and no items pass through the driver.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Sequence
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from archivist.session import run_dir
+from archivist.sources.files import new_file, store
+
 SEED_WORDS = 3
 #: A run that more items than this share is a seed only with so many rare words.
 SHARED_ITEMS = 8
@@ -35,7 +41,11 @@ RARE_WORDS = 4
 #: Thai, Lao, Burmese, Khmer and Tai letters, kana, bopomofo and Chinese characters.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua9e0-\ua9ff\uaa60-\uaadf\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 WORD = re.compile(rf"[^\W{UNSPACED}]+|\w")
+#: A block holds about so many items, or fewer if their texts have more bytes than this.
 BLOCK_ITEMS = 20_000
+BLOCK_BYTES = 32 << 20
+#: Passages are aligned together as long as they have no more words than this, padding included.
+ALIGNED_WORDS = 1 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAKS = "array<struct<item_id: long, similarity: double, first_word: int, last_word: int>>"
 
@@ -189,8 +199,10 @@ def leaks_in(items: Items, texts: Sequence[str | None], min_similarity: float, p
     todo = [(len(items.texts[c[0]]), d, *c) for d, n in enumerate(numbers) for c in _candidates(items, n, min_similarity)]
     todo.sort()
     best: dict[tuple[int, int], tuple] = {}
-    for k in range(0, len(todo), pairs):
-        part = todo[k:k + pairs]
+    while todo:
+        longest = max(end - start for *_, start, end in todo[:pairs])
+        fit = max(1, min(pairs, ALIGNED_WORDS // longest))
+        part, todo = todo[:fit], todo[fit:]
         wanted, passages = [items.texts[i] for _, _, i, _, _ in part], [numbers[d][s:e] for _, d, _, s, e in part]
         score, row, column = align(wanted, passages)
         for p in np.flatnonzero(score >= min_similarity * MATCH * np.array([x[0] for x in part])):
@@ -206,6 +218,34 @@ def leaks_in(items: Items, texts: Sequence[str | None], min_similarity: float, p
     return out
 
 
+def _store_blocks(benchmark: DataFrame, min_similarity: float, block_items: int) -> list[str]:
+    """Write the items, prepared for the search, as one file a block; returns the paths."""
+    items = benchmark.select("item_id", "text").where("text is not null").distinct()
+    count, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    if not count:
+        return []
+    blocks = max(-(-count // block_items), -(-size // BLOCK_BYTES))
+    folder = run_dir(benchmark.sparkSession, "benchmark_items")
+
+    def write(block: pa.Table) -> pa.Table:
+        name = f"block-{block.column('block')[0].as_py():06d}"
+        rows = sorted(zip(block.column("item_id").to_pylist(), block.column("text").to_pylist()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+        with new_file(folder, name) as out:
+            out.write(pickle.dumps(vars(Items(rows, min_similarity))))
+        return pa.table({"path": [f"{folder}/{name}"]})
+
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    return sorted(r.path for r in dealt.groupBy("block").applyInArrow(write, "path string").collect())
+
+
+def _load_block(path: str) -> Items:
+    files, at = store(path)
+    items = Items.__new__(Items)
+    with files.open_input_stream(at) as source:
+        vars(items).update(pickle.loads(source.read()))
+    return items
+
+
 def leaks(text: Column, benchmark: DataFrame, min_similarity: float = 0.5, block_items: int = BLOCK_ITEMS) -> Column:
     """The items of `benchmark` (item_id, text) found in `text`: an array of item_id, similarity, first_word, last_word.
 
@@ -215,24 +255,24 @@ def leaks(text: Column, benchmark: DataFrame, min_similarity: float = 0.5, block
     count. Null or empty texts have no leaks. Items of one or two words are
     found wherever a text holds exactly these words.
     """
-    benchmark = benchmark.select("item_id", "text").where("text is not null").distinct()
-    blocks = -(-benchmark.count() // block_items)
-    found: list[Column] = [F.array().cast(LEAKS)]
-    for k in range(blocks):
-        block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        items = Items([tuple(r) for r in block.collect()], min_similarity)
-        found.append(_finder(items, min_similarity)(text))
-    return F.concat(*found)
+    paths = _store_blocks(benchmark, min_similarity, block_items)
 
+    held: dict[str, Items] = {}
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """`docs` with the column `leaks` of its `text`; a column of that name is replaced."""
-    return docs.withColumn("leaks", leaks(F.col("text"), benchmark, min_similarity, block_items))
+    def block(path: str) -> Items:
+        if path not in held:
+            held.clear()
+            held[path] = _load_block(path)
+        return held[path]
 
-
-def _finder(items: Items, min_similarity: float):
     @F.pandas_udf(LEAKS)
     def find(texts: pd.Series) -> pd.Series:
-        return pd.Series(leaks_in(items, texts, min_similarity))
+        found = [leaks_in(block(path), texts, min_similarity) for path in paths]
+        return pd.Series([[leak for own in blocks for leak in own] for blocks in zip(*found)])
+
+    return find(text) if paths else F.array().cast(LEAKS)
 
-    return find
+
+def with_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """`docs` with the column `leaks` of its `text`; a column of that name is replaced."""
+    return docs.withColumn("leaks", leaks(F.col("text"), benchmark, min_similarity, block_items))

@@ -169,6 +169,16 @@ def test_a_phrase_that_many_items_share_hides_no_edited_copy(monkeypatch):
     assert found[0] == found[1] and sum(map(len, found[0])) > 300
 
 
+def test_long_items_are_aligned_few_at_a_time(monkeypatch):
+    rng = random.Random(8)
+    items = [(k, " ".join(f"w{rng.randint(0, 5000)}" for _ in range(size))) for k, size in enumerate((10, 30, 900, 1000))]  # made up for the test
+    known, texts = decontamination.Items(items, 0.5), [f"so {a} {b} end" for (_, a), (_, b) in zip(items, items[1:])]
+    together = decontamination.leaks_in(known, texts, 0.5)
+    monkeypatch.setattr(decontamination, "ALIGNED_WORDS", 100)
+    assert decontamination.leaks_in(known, texts, 0.5) == together
+    assert [[x["item_id"] for x in found] for found in together] == [[0, 1], [1, 2], [2, 3]]
+
+
 def test_leaks_of_few_words_and_without_spaces(spark):
     # all sentences are made up for the test
     items = [(1, "北京是哪个国家的首都"), (2, "ประเทศไทยมีกี่จังหวัด"), (3, "blue whale"), (4, "Reykjavik"), (5, "犬"), (6, "!")]
