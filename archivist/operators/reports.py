@@ -67,8 +67,8 @@ def run_audit(attempts: DataFrame) -> DataFrame:
 
 
 def write_run_audit(audit: DataFrame, path: str) -> None:
-    """Write the audit partitioned by run_id; a rerun replaces only the runs it contains."""
-    (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write the audit partitioned by run_id, few files a run; a rerun replaces only the runs it contains."""
+    (audit.hint("rebalance", F.col("run_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
 
 

@@ -40,5 +40,5 @@ def write_ingest(accepted: DataFrame, rejected: DataFrame, table: str, quarantin
     Both writes replace what was there, so running the job again on the same
     input leaves the same two tables.
     """
-    with_capture_date(accepted).write.mode("overwrite").partitionBy("capture_date").parquet(table)
+    with_capture_date(accepted).hint("rebalance", F.col("capture_date")).write.mode("overwrite").partitionBy("capture_date").parquet(table)
     rejected.write.mode("overwrite").parquet(quarantine)

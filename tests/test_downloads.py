@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from archivist.operators import downloads, reports, urls
 from archivist.plans import jobs
@@ -130,7 +131,9 @@ def test_item_urls(spark, path, kept, valid):
 def test_rerun_replaces_only_its_own_audit(spark, scratch, data_root):
     audit = reports.run_audit(read_table(spark, f"{data_root}/sf0.001", "fetch_attempts"))
     out, run = f"{scratch}/audit", audit.first().run_id
-    reports.write_run_audit(audit, out)
+    reports.write_run_audit(audit.repartition(6), out)
+    parts = spark.read.parquet(out).select("run_id", F.input_file_name().alias("file")).distinct()
+    assert parts.groupBy("run_id").count().where("count > 1").isEmpty()
     reports.write_run_audit(audit.where(f"run_id = {run}").limit(1), out)
     left = spark.read.schema(audit.schema).parquet(out)
     assert left.where(f"run_id = {run}").count() == 1
