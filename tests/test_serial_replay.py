@@ -18,7 +18,7 @@ def write(spark, folder, name, rows):
     spark.createDataFrame(rows, SCHEMAS[name]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
 
 
-def test_second_item_with_same_title_is_skipped(spark, scratch):
+def made_run(spark, scratch):
     u1, u2, u3 = (f"{ORIGIN}/video/AAAA1111", f"{ORIGIN}/video/BBBB2222", f"{ORIGIN}/video/CCCC3333")
     write(spark, scratch, "accounts", [(1, "h", ORIGIN, None, T0)])
     write(spark, scratch, "captures", [
@@ -38,8 +38,19 @@ def test_second_item_with_same_title_is_skipped(spark, scratch):
     write(spark, scratch, "archive_files", [(1, "unrelated.mp4", 1, T0, False)])
     write(spark, scratch, "ledger_lines", [(1, 1, "# ledger")])
     write(spark, scratch, "scroll_polls", [])
+
+
+def test_second_item_with_same_title_is_skipped(spark, scratch):
+    made_run(spark, scratch)
     got = {r.attempt_id: (r.idx, r.run_match, r.replay_skip, r.agrees)
            for r in jobs.serial_run_replay(spark, scratch).collect()}
     assert got[100] == (1, None, False, True)
     assert got[101] == (2, "title", True, False)
     assert got[102] == (3, None, False, True)
+
+
+def test_no_table_is_held_whole_in_the_driver(spark, scratch):
+    made_run(spark, scratch)
+    replay = jobs.serial_run_replay(spark, scratch)
+    assert len(replay.collect()) == 3
+    assert "Broadcast" not in replay._jdf.queryExecution().executedPlan().toString()
