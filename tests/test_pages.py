@@ -1,5 +1,8 @@
 """Page rules on small pages built by the tests (made-up markup, not real captures)."""
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from archivist.operators import pages, urls
@@ -88,3 +91,14 @@ def test_deeply_nested_pages_come_in_several_batches(spark):
     p = page_rows(spark, ["<div>" * 600 + "x"])
     found = pages.page_elements(p).where("tag = 'div'").select("pos", F.size("ancestors").alias("n")).collect()
     assert sorted(r.n for r in found) == list(range(2, 602))
+
+
+def test_pages_of_a_batch_become_texts_one_at_a_time():
+    n, html = 2000, "<p>" + "x" * 20_000
+    batch = pa.RecordBatch.from_pydict({"capture_id": list(range(n)), "url": [URL] * n, "html": [html] * n})
+    tracemalloc.start()
+    rows = sum(out.num_rows for out in pages._element_batches([batch], frozenset(), frozenset()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 4 * n
+    assert peak < n * len(html) / 2
