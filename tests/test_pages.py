@@ -102,3 +102,11 @@ def test_pages_of_a_batch_become_texts_one_at_a_time():
     tracemalloc.stop()
     assert rows == 4 * n
     assert peak < n * len(html) / 2
+
+
+def test_only_named_tags_carry_their_ancestors(spark):
+    p = page_rows(spark, ['<div class="video-card"><p><a href="/video/ABC123">x</a></p><b>y</b></div>'])
+    every = {r.tag: [a.tag for a in r.ancestors] for r in pages.page_elements(p).collect()}
+    links = {r.tag: [a.tag for a in r.ancestors] for r in pages.page_elements(p, ancestor_tags=("a",)).collect()}
+    assert every["a"] == ["html", "body", "div", "p"] and every["b"] == ["html", "body", "div"]
+    assert links == {tag: every["a"] if tag == "a" else [] for tag in every}
