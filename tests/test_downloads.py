@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from archivist.operators import downloads, reports, urls
+from archivist.operators import downloads, pages, reports, urls
 from archivist.plans import jobs
 from archivist.sources.tables import SCHEMAS, read_table
 from archivist.streaming import jobs as streams
@@ -83,6 +83,15 @@ def test_empty_crawls_show_the_page_they_read(spark, scratch):
     assert [tuple(x) for x in got[3].item_links] == [(f"{ORIGIN}/video/1", "No text")]
 
 
+def test_empty_crawls_are_explained_from_one_parse(spark, scratch, monkeypatch):
+    write(spark, scratch, "accounts", [(1, "h", ORIGIN, None, T0)])
+    write(spark, scratch, "captures", [(10, 1, 0, 1, f"{ORIGIN}/start", T0, "<p>x")])
+    parses, parse = [], pages.page_elements
+    monkeypatch.setattr(pages, "page_elements", lambda *a, **b: parses.append(1) or parse(*a, **b))
+    assert [r.capture_id for r in jobs.explain_empty_crawls(spark, scratch).collect()] == [10]
+    assert len(parses) == 1
+
+
 def test_planned_runs_decide_like_the_reconciliation(spark, data_root):
     base = f"{data_root}/sf0.001"
     plan = jobs.plan_backup_runs(spark, base)
