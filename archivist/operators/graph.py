@@ -90,12 +90,12 @@ def one_to_one_assignment(pairs: DataFrame) -> DataFrame:
         rounds += 1
         by_item = cand.groupBy("account_id", "url").agg(F.min("k").alias("ik"))
         by_file = cand.groupBy("account_id", "file_name").agg(F.min("k").alias("fk"))
-        won = (cand.join(by_item, ["account_id", "url"]).join(by_file, ["account_id", "file_name"])
+        won = (cand.join(by_item.hint("merge"), ["account_id", "url"]).join(by_file.hint("merge"), ["account_id", "file_name"])
                .where((F.col("k") == F.col("ik")) & (F.col("k") == F.col("fk")))
                .select("account_id", "url", "file_name", "k").checkpoint(eager=True))
         accepted = accepted.unionByName(won)
-        cand = (cand.join(won.select("account_id", "url"), ["account_id", "url"], "left_anti")
-                .join(won.select("account_id", "file_name"), ["account_id", "file_name"], "left_anti"))
+        cand = (cand.join(won.select("account_id", "url").hint("merge"), ["account_id", "url"], "left_anti")
+                .join(won.select("account_id", "file_name").hint("merge"), ["account_id", "file_name"], "left_anti"))
         cand = cand.checkpoint(eager=True)
         if rounds % 8 == 0:
             accepted = accepted.checkpoint(eager=True)

@@ -139,3 +139,10 @@ def test_repartitioning_changes_nothing(spark):
     cols = ["account_id", "status", "matched_file"]
     assert sorted(a.select(cols).collect()) == sorted(b.select(cols).collect())
     assert a.groupBy("account_id").count().where(F.col("count") != 1).count() == 0
+
+
+def test_files_are_cut_into_keys_in_many_tasks(spark):
+    files = spark.range(200).select(F.lit(1).cast("long").alias("account_id"), F.col("id").cast("string").alias("file_name"))
+    lengths = spark.createDataFrame([(1, 4), (1, 6)], "account_id long, n int")
+    spread = matching.spread_files(files, lengths).select(F.spark_partition_id().alias("task")).collect()
+    assert len(spread) == 400 and len({r.task for r in spread}) > 1
